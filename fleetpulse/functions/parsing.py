@@ -19,6 +19,13 @@ EPOCH_DIGITS_PATTERN = r"^[0-9]+$"
 # Leading or trailing white space.
 EDGE_WHITESPACE_PATTERN = r"^\s+|\s+$"
 
+# The canonical position text, {"latitude": "<decimal>", "longitude": "<decimal>"}. Text
+# of exactly this shape is one JSON object with two valid coordinates, so it can
+# skip the full checks.
+CANONICAL_POSITION_PATTERN = (
+    r'^[{]"latitude": "-?[0-9]+([.][0-9]+)?", "longitude": "-?[0-9]+([.][0-9]+)?"[}]$'
+)
+
 # Largest epoch second a timestamp can hold here: 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 253402300799
 
@@ -35,6 +42,11 @@ def position_object(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(text), "$", _POSITION_STRUCT)
 
 
+def canonical_position(text: Column) -> Column:
+    """True when the text has the canonical position shape (and so is certainly valid)."""
+    return F.coalesce(text.rlike(CANONICAL_POSITION_PATTERN), F.lit(False))
+
+
 def coordinate_value(field_text: Column) -> Column:
     """A coordinate as a double; null unless the text is a finite decimal number."""
     value = F.when(field_text.rlike(DECIMAL_NUMBER_PATTERN), field_text.cast("double"))

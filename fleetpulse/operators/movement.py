@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.geo import FORMULAS
 from fleetpulse.operators.normalize import PROBE_ORDER, READING_ORDER
+from fleetpulse.operators.profiling import last_reading
 from fleetpulse.operators.sequence import with_previous
 
 
@@ -64,3 +65,17 @@ def latest_readings(valid_with_raw: DataFrame, k: int = 10, formula: str = "cosi
                         fn(F.col("_prev_lat"), F.col("_prev_lon"), F.col("latitude"), F.col("longitude")))
             .orderBy("device_id", "_rank")
             .select("device_id", "time", "location", "prev_location", "distance_from_previous"))
+
+
+def seeded_from(valid: DataFrame, lower, order: list[str] = READING_ORDER, seeds: DataFrame | None = None) -> DataFrame:
+    """Rows at or after ``lower`` plus, per device, its last earlier row flagged ``_is_seed``.
+
+    Legs computed over the result equal those computed over all rows, for every
+    row at or after ``lower``; the seeds are dropped after the legs. ``seeds``
+    may be given (a side table of last readings) instead of being derived from
+    the earlier rows.
+    """
+    recent = valid.where(F.col("ts") >= lower).withColumn("_is_seed", F.lit(False))
+    if seeds is None:
+        seeds = last_reading(valid.where(F.col("ts") < lower), order)
+    return recent.unionByName(seeds.select(*valid.columns).withColumn("_is_seed", F.lit(True)))

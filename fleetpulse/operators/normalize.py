@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.parsing import (
     EPOCH_DIGITS_PATTERN,
     MAX_EPOCH_SECONDS,
+    canonical_position,
     coordinate_fault,
     coordinate_value,
     position_object,
@@ -87,8 +88,12 @@ def quarantine_readings(raw: DataFrame) -> DataFrame:
     """Raw device rows that strict parsing rejects, as stored, with their reasons."""
     _, bad_json, bad_number = _position_faults("location")
     bad_time = _time_fault()
+    # Canonical rows cannot be faulty; the cheap test short-circuits the full
+    # checks, which the optimizer inlines into the filter, for nearly every row.
+    certainly_good = canonical_position(F.col("location")) & F.coalesce(
+        F.col("time").rlike(EPOCH_DIGITS_PATTERN), F.lit(False))
     return (_parsed(raw, "location", "time")
-            .where(bad_json | bad_number | bad_time)
+            .where(~certainly_good & (bad_json | bad_number | bad_time))
             .select("device_id", "temperature", "location", "time",
                     _reasons(("bad_json", bad_json), ("bad_number", bad_number),
                              ("bad_time", bad_time)).alias("reasons")))
@@ -142,6 +147,6 @@ def quarantine_probes(raw: DataFrame) -> DataFrame:
     """Raw probe rows whose position strict parsing rejects, as stored, with their reasons."""
     _, bad_json, bad_number = _position_faults("position")
     return (_parsed(raw, "position", None)
-            .where(bad_json | bad_number)
+            .where(~canonical_position(F.col("position")) & (bad_json | bad_number))
             .select("device_id", "time", "temperature", "air_pressure", "height", "wind_speed", "position",
                     _reasons(("bad_json", bad_json), ("bad_number", bad_number)).alias("reasons")))

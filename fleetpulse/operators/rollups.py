@@ -40,13 +40,20 @@ def bucket_grid(spans: DataFrame, key: list[str], width_seconds: int,
 
 
 def fill_empty_buckets(agg: DataFrame, key: list[str], width_seconds: int,
-                       defaults: dict[str, Column], column: str = "_bucket") -> DataFrame:
+                       defaults: dict[str, Column], column: str = "_bucket",
+                       spans: DataFrame | None = None, lower_bucket=None) -> DataFrame:
     """Adds the empty buckets between each key's first and last bucket.
 
     ``agg`` has one row per (key, bucket); ``defaults`` gives the value of a
-    column in an empty bucket (columns not named stay null).
+    column in an empty bucket (columns not named stay null). ``spans`` (key,
+    ``_first``, ``_last``) may come from a wider input than ``agg``; with
+    ``lower_bucket`` only buckets from there on are produced.
     """
-    spans = agg.groupBy(*key).agg(F.min(column).alias("_first"), F.max(column).alias("_last"))
+    if spans is None:
+        spans = agg.groupBy(*key).agg(F.min(column).alias("_first"), F.max(column).alias("_last"))
+    if lower_bucket is not None:
+        spans = (spans.withColumn("_first", F.greatest("_first", F.lit(lower_bucket)))
+                 .where(F.col("_first") <= F.col("_last")))
     grid = bucket_grid(spans, key, width_seconds, column=column)
     filled = grid.join(agg, [*key, column], "left")
     return filled.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
@@ -111,7 +118,15 @@ def hourly_device_stats(legged: DataFrame) -> DataFrame:
             .orderBy("device_id", "date_hour"))
 
 
-def probe_rollup(legged_probes: DataFrame, width_seconds: int, fill_empty: bool = True) -> DataFrame:
+def bucket_spans(valid: DataFrame, width_seconds: int) -> DataFrame:
+    """Each device's first and last bucket start: only the time column is read."""
+    return (with_bucket(valid.select("device_id", "ts"), width_seconds)
+            .groupBy("device_id")
+            .agg(F.min("_bucket").alias("_first"), F.max("_bucket").alias("_last")))
+
+
+def probe_rollup(legged_probes: DataFrame, width_seconds: int, fill_empty: bool = True,
+                 spans: DataFrame | None = None, lower_bucket=None) -> DataFrame:
     """The probe rollup per probe and interval, labelled by the interval's end.
 
     ``legged_probes`` carries ``leg_m`` and ``prev_ts`` (the previous reading's
@@ -131,7 +146,8 @@ def probe_rollup(legged_probes: DataFrame, width_seconds: int, fill_empty: bool
                 F.sum(new_second).alias("_seconds")))
     if fill_empty:
         agg = fill_empty_buckets(agg, ["device_id"], width_seconds,
-                                 {"distance_travelled": F.lit(0.0), "_seconds": F.lit(0).cast("bigint")})
+                                 {"distance_travelled": F.lit(0.0), "_seconds": F.lit(0).cast("bigint")},
+                                 spans=spans, lower_bucket=lower_bucket)
     gaps = F.lit(width_seconds).cast("bigint") - F.col("_seconds")
     measure_columns = [f"{stat}_{name}" for _, name in PROBE_MEASURES for stat in ("min", "max", "avg")]
     return agg.select(

@@ -97,11 +97,11 @@ legs AS (
 )"""
 
 
-def _grid(agg: str, width: int) -> str:
+def _grid(agg: str, width: int, suffix: str = "") -> str:
     """Every bucket start from each device's first to last bucket ``b`` of ``agg``."""
     return f"""
-spans AS (SELECT device_id, min(b) AS f, max(b) AS l FROM {agg} GROUP BY device_id),
-grid AS (SELECT device_id, unnest(generate_series(f, l, {width})) AS b FROM spans)"""
+spans{suffix} AS (SELECT device_id, min(b) AS f, max(b) AS l FROM {agg} GROUP BY device_id),
+grid{suffix} AS (SELECT device_id, unnest(generate_series(f, l, {width})) AS b FROM spans{suffix})"""
 
 
 READINGS_NORMALIZED_SQL = f"""WITH {_DEVICE_PARSED}
@@ -364,18 +364,19 @@ def _probe_rollup_body(width: int) -> str:
                          ("height", "height"), ("wind_speed", "wind_speed")):
         measures += [f"min({source}) AS min_{name}", f"max({source}) AS max_{name}", f"avg({source}) AS avg_{name}"]
     columns = ", ".join(f"a.{m.split(' AS ')[1]}" for m in measures)
+    w = width
     return f"""
-agg AS (
-    SELECT device_id, (sec // {width}) * {width} AS b, {', '.join(measures)},
+agg_{w} AS (
+    SELECT device_id, (sec // {w}) * {w} AS b, {', '.join(measures)},
            sum(coalesce(leg, 0)) AS distance_travelled, count(DISTINCT sec) AS seconds
     FROM probe_legs GROUP BY 1, 2
 ),
-{_grid('agg', width)},
-rollup_{width} AS (
-    SELECT g.device_id, make_timestamp((g.b + {width}) * 1000000) AS time_interval_end, {columns},
+{_grid(f'agg_{w}', w, f'_{w}')},
+rollup_{w} AS (
+    SELECT g.device_id, make_timestamp((g.b + {w}) * 1000000) AS time_interval_end, {columns},
            coalesce(a.distance_travelled, 0.0) AS distance_travelled,
-           {width} - coalesce(a.seconds, 0) AS data_gaps, {width} - coalesce(a.seconds, 0) > 0 AS has_gap
-    FROM grid g LEFT JOIN agg a ON a.device_id = g.device_id AND a.b = g.b
+           {w} - coalesce(a.seconds, 0) AS data_gaps, {w} - coalesce(a.seconds, 0) > 0 AS has_gap
+    FROM grid_{w} g LEFT JOIN agg_{w} a ON a.device_id = g.device_id AND a.b = g.b
 )"""
 
 
@@ -386,3 +387,68 @@ SELECT * FROM rollup_{width}"""
 
 PROBE_AGGREGATES_10MIN_SQL = _probe_rollup(600)
 PROBE_AGGREGATES_1HOUR_SQL = _probe_rollup(3600)
+
+# Both probe rollups in one table, told apart by interval_minutes.
+PROBE_AGGREGATES_BOTH_SQL = f"""WITH {_PROBE_PARSED}, {_probe_rollup_body(600)}, {_probe_rollup_body(3600)}
+SELECT *, 10 AS interval_minutes FROM rollup_600
+UNION ALL SELECT *, 60 AS interval_minutes FROM rollup_3600"""
+
+# The probe rollups of intervals closed by the latest valid probe reading.
+PROBE_ROLLUP_REFRESH_SQL = f"""WITH {_PROBE_PARSED}, {_probe_rollup_body(600)}, {_probe_rollup_body(3600)},
+as_of AS (SELECT max(ts) AS t FROM valid_probes)
+SELECT *, 10 AS interval_minutes FROM rollup_600 WHERE time_interval_end <= (SELECT t FROM as_of)
+UNION ALL SELECT *, 60 AS interval_minutes FROM rollup_3600 WHERE time_interval_end <= (SELECT t FROM as_of)"""
+
+# The hourly target after one incremental run over the legacy table: stored rows
+# before the mark (latest id per key), recomputed rows from the mark on.
+INCREMENTAL_HOURLY_AGGREGATES_SQL = f"""WITH {_DEVICE_PARSED}, {_legs('great_circle')}, {_TARGET},
+recomputed AS (
+    SELECT device_id, make_timestamp((sec // 3600) * 3600 * 1000000) AS hour,
+           CAST(max(temperature) AS DOUBLE) AS max_temperature, count(temperature) AS data_points,
+           sum(coalesce(leg * 1000, 0)) AS distance
+    FROM legs GROUP BY device_id, sec // 3600
+),
+mark AS (SELECT max(hour) AS m FROM target)
+SELECT device_id, hour, max_temperature, data_points, distance FROM dedup
+WHERE hour < (SELECT m FROM mark) OR hour IS NULL
+UNION ALL
+SELECT device_id, hour, max_temperature, data_points, distance FROM recomputed
+WHERE (SELECT m FROM mark) IS NULL OR hour >= (SELECT m FROM mark)"""
+
+# Valid readings, typed: what the raw-layout round trip must give back.
+READINGS_RAW_ROUNDTRIP_SQL = f"""WITH {_DEVICE_PARSED}
+SELECT device_id, ts, temperature, latitude, longitude FROM valid"""
+
+# Closed hours of the streamed hourly ETL: end at or before the latest valid time minus 10 minutes.
+STREAM_HOURLY_AGGREGATES_SQL = f"""WITH {_DEVICE_PARSED}, {_legs('great_circle')},
+hourly AS (
+    SELECT device_id, (sec // 3600) * 3600 AS b, CAST(max(temperature) AS DOUBLE) AS max_temperature,
+           count(temperature) AS data_points, sum(coalesce(leg * 1000, 0)) AS distance
+    FROM legs GROUP BY device_id, sec // 3600
+)
+SELECT device_id, make_timestamp(b * 1000000) AS hour, max_temperature, data_points, distance FROM hourly
+WHERE b + 3600 <= (SELECT max(sec) FROM valid) - 600"""
+
+
+def _stream_probe(width: int) -> str:
+    return f"""WITH {_PROBE_PARSED}, {_probe_rollup_body(width)}
+SELECT * FROM rollup_{width}
+WHERE data_gaps < {width}
+  AND time_interval_end <= (SELECT max(ts) FROM valid_probes) - INTERVAL 10 MINUTE"""
+
+
+STREAM_PROBE_AGGREGATES_10MIN_SQL = _stream_probe(600)
+STREAM_PROBE_AGGREGATES_1HOUR_SQL = _stream_probe(3600)
+
+# The readings sink of the streaming ingest: typed rows of every raw row strict parsing accepts.
+STREAM_READINGS_INGEST_SQL = f"""WITH {_DEVICE_PARSED},
+flags AS (
+    SELECT *, (location IS NOT NULL AND NOT _obj)
+              OR (_obj AND ({_coordinate_fault('_lat_t')} OR {_coordinate_fault('_lon_t')}))
+              OR (time IS NOT NULL AND NOT coalesce(regexp_full_match(_t, '{_DIGITS}'), false)) AS faulty
+    FROM device_parsed
+)
+SELECT device_id,
+       CASE WHEN _sec0 <= 253402300799 THEN make_timestamp(_sec0 * 1000000) END AS ts,
+       temperature, {_coordinate('_lat_t')} AS latitude, {_coordinate('_lon_t')} AS longitude
+FROM flags WHERE NOT faulty"""

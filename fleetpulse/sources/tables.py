@@ -9,14 +9,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when its files give fewer splits than the cluster has.
+
+    Parsing JSON positions is the costliest per-row step and runs in the scan
+    stage. A table stored as a few small files yields a few splits, leaving
+    most cores idle; on large tables the splits outnumber the cores and this
+    does nothing. Round-robin keeps column pruning intact and lets no single
+    device decide where rows go.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw device readings: device_id, temperature, location (JSON text), time (epoch text)."""
-    return spark.read.schema(DEVICE_READINGS_RAW).parquet(table_path(tables_dir, "device_readings"))
+    return spread(spark.read.schema(DEVICE_READINGS_RAW).parquet(table_path(tables_dir, "device_readings")))
 
 
 def read_probe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw probe telemetry: device_id, time, four measures, position (JSON text)."""
-    return spark.read.schema(PROBE_READINGS_RAW).parquet(table_path(tables_dir, "probe_readings"))
+    return spread(spark.read.schema(PROBE_READINGS_RAW).parquet(table_path(tables_dir, "probe_readings")))
 
 
 def read_aggregated_data(spark: SparkSession, tables_dir: str) -> DataFrame:

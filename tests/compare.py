@@ -28,7 +28,7 @@ def _sort_key(row):
         if v is None:
             key.append((0, ""))
         elif isinstance(v, float):
-            key.append((1, "nan" if math.isnan(v) else f"{round(v, 2):.2f}"))
+            key.append((1, "nan" if math.isnan(v) else f"{round(v, 6):.6f}"))
         elif isinstance(v, (list, tuple)):
             key.append((2, repr(v)))
         else:

@@ -134,7 +134,7 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct device ids present in the readings."""
-    return profiling.distinct_devices(read_device_readings(spark, tables_dir))
+    return profiling.distinct_devices(read_device_readings(spark, tables_dir, spread_scan=False))
 
 
 def recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

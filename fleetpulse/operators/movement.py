@@ -78,4 +78,5 @@ def seeded_from(valid: DataFrame, lower, order: list[str] = READING_ORDER, seeds
     recent = valid.where(F.col("ts") >= lower).withColumn("_is_seed", F.lit(False))
     if seeds is None:
         seeds = last_reading(valid.where(F.col("ts") < lower), order)
-    return recent.unionByName(seeds.select(*valid.columns).withColumn("_is_seed", F.lit(True)))
+    seeds = seeds.where(F.col("ts") < lower).select(*valid.columns)
+    return recent.unionByName(seeds.withColumn("_is_seed", F.lit(True)))

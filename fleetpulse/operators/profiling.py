@@ -75,9 +75,15 @@ def recent_readings(valid: DataFrame, as_of=None, minutes: int = 5) -> DataFrame
     """Valid readings with ``ts > as_of - minutes`` (strict), no upper bound.
 
     ``as_of`` defaults to the latest valid ``ts``, evaluated once as a scalar
-    subquery rather than collected to the driver.
+    subquery rather than collected to the driver; ``"now"`` means the current
+    time, for live dashboards.
     """
-    reference = valid.agg(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    if as_of is None:
+        reference = valid.agg(F.max("ts")).scalar()
+    elif isinstance(as_of, str) and as_of == "now":
+        reference = F.current_timestamp()
+    else:
+        reference = F.lit(as_of).cast("timestamp")
     return valid.where(F.col("ts") > reference - F.expr(f"INTERVAL {int(minutes)} MINUTES"))
 
 

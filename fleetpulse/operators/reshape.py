@@ -25,3 +25,16 @@ def long_non_empty(resampled: DataFrame, value: str = "max_temperature",
                    bucket: str = "bucket") -> DataFrame:
     """The long form with empty cells dropped: bucket, device_id, value."""
     return resampled.where(F.col(value).isNotNull()).select(bucket, "device_id", value)
+
+
+def wide_to_long(wide: DataFrame, devices: list[str], value: str, bucket: str = "bucket") -> DataFrame:
+    """The inverse of ``wide_by_device``: one row per bucket and listed device, empty cells dropped.
+
+    ``unpivot`` keeps null cells, so they are filtered out afterwards.
+    """
+    names = [f"device_{i + 1}" for i in range(len(devices))]
+    long = wide.unpivot([bucket], names, "_column", value)
+    labels = F.create_map(*[x for n, d in zip(names, devices) for x in (F.lit(n), F.lit(d))])
+    return (long
+            .where(F.col(value).isNotNull())
+            .select(bucket, labels[F.col("_column")].alias("device_id"), value))

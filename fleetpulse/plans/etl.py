@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetpulse.functions.buckets import HOUR, TEN_MINUTES
 from fleetpulse.operators import movement, rollups, targets
 from fleetpulse.operators.normalize import PROBE_ORDER, normalize_probes, normalize_readings, valid_readings
+from fleetpulse.operators.profiling import last_reading
 from fleetpulse.schemas import HOURLY_AGGREGATES_COLUMNS, PROBE_ROLLUP_COLUMNS
 from fleetpulse.session import new_work_folder
 from fleetpulse.sources import jdbc, partitioned, raw_layout
@@ -75,15 +76,54 @@ def adopt_legacy_target(legacy: DataFrame, path: str) -> None:
     partitioned.replace_partitions(with_hour_key(latest), path, HOUR_KEY)
 
 
+# Each device's last valid reading per hour, kept beside the target (a folder
+# starting with "_" is not part of the target table when it is read).
+HOUR_TAILS = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("temperature", T.IntegerType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField(HOUR_KEY, T.LongType()),
+])
+
+
+def hour_tails_path(path: str) -> str:
+    return f"{path}/_hour_tails"
+
+
+def hour_tails(valid: DataFrame) -> DataFrame:
+    """Per device and hour, the last valid reading in order (ts, latitude, longitude, temperature)."""
+    fields = ["ts", "latitude", "longitude", "temperature"]
+    return (valid
+            .withColumn(HOUR_KEY, F.floor(F.unix_seconds("ts") / F.lit(HOUR)))
+            .groupBy("device_id", HOUR_KEY)
+            .agg(F.max(F.struct(*fields)).alias("_last"))
+            .select("device_id", "_last.ts", "_last.temperature", "_last.latitude", "_last.longitude", HOUR_KEY))
+
+
+def last_readings_from_tails(spark: SparkSession, path: str, before_hour_key: int | None = None) -> DataFrame | None:
+    """Each device's last reading from the target's hour tails (optionally only hours before a key)."""
+    tails = partitioned.read_if_exists(spark, hour_tails_path(path), HOUR_TAILS)
+    if tails is None:
+        return None
+    if before_hour_key is not None:
+        tails = tails.where(F.col(HOUR_KEY) < before_hour_key)
+    return last_reading(tails.drop(HOUR_KEY))
+
+
 def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: str,
                           lookback_hours: int = 0, backfill_start=None) -> dict:
     """One incremental run of the hourly ETL into the target at ``path``.
 
     The cut is the backfill start if given, else the target's latest hour
     minus ``lookback_hours``; an empty or absent target means a full load.
-    Every hour from the cut on is recomputed from all readings (legs that
-    start before the cut count, through one seed reading per device) and its
-    partition replaced; earlier hours stay as stored. Returns the mark and cut.
+    Every hour from the cut on is recomputed and its partition replaced;
+    earlier hours stay as stored. Legs that start before the cut count: each
+    device's last reading before the cut seeds its first leg. Seeds come from
+    the hour-tails side table the runs maintain, so a run reads only the new
+    rows' work plus one small table; the first run over a target without
+    tails derives them once from the earlier readings. Returns the mark and cut.
     """
     stored = read_hourly_target(spark, path)
     mark = _max_seconds(stored, "hour") if stored is not None else None
@@ -94,13 +134,23 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     else:
         cut = None
     valid = valid_readings(normalize_readings(raw_readings))
+    tails_path = hour_tails_path(path)
     if cut is None:
         legged = movement.with_legs(valid)
+        recent = valid
     else:
         cut -= cut % HOUR
-        legged = movement.with_legs(movement.seeded_from(valid, _ts(cut))).where(~F.col("_is_seed"))
+        seeds = last_readings_from_tails(spark, path, cut // HOUR)
+        if seeds is None:
+            earlier = valid.where(F.col("ts") < _ts(cut))
+            partitioned.replace_partitions(hour_tails(earlier), tails_path, HOUR_KEY)
+            seeds = last_readings_from_tails(spark, path, cut // HOUR)
+        seeded = movement.seeded_from(valid, _ts(cut), seeds=seeds)
+        legged = movement.with_legs(seeded).where(~F.col("_is_seed"))
+        recent = valid.where(F.col("ts") >= _ts(cut))
     fresh = rollups.hourly_rollup(legged)
     partitioned.replace_partitions(with_hour_key(fresh), path, HOUR_KEY)
+    partitioned.replace_partitions(hour_tails(recent), tails_path, HOUR_KEY)
     return {"mark": mark, "cut": cut}
 
 

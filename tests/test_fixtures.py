@@ -169,6 +169,9 @@ def test_recent_window_is_strict(spark):
     rows = [("r", 1000 - 301, 1, 0, 0), ("r", 1000 - 300, 2, 0, 0), ("r", 1000 - 299, 3, 0, 0), ("r", 1000, 4, 0, 0)]
     kept = sorted(r.temperature for r in profiling.recent_readings(valid(spark, rows)).collect())
     assert kept == [3, 4]
+    assert profiling.recent_readings(valid(spark, rows), as_of="now").count() == 0
+    explicit = profiling.recent_readings(valid(spark, rows), as_of=at(1000 - 100))
+    assert sorted(r.temperature for r in explicit.collect()) == [1, 2, 3, 4]
 
 
 # Deliberately broken raw rows, made up for the test.
@@ -209,6 +212,10 @@ def test_labels_stay_with_their_devices(spark):
     assert counts == {at(0): (1, 1, None), at(3600): (None, 1, None)}
     long = sorted((r.device_id, r.max_temperature) for r in reshape.long_non_empty(resampled).collect())
     assert long == [("a", 11.0), ("z", 40.0), ("z", 41.0)]
+    wide_df = reshape.wide_by_device(resampled, ["a", "z"], "max_temperature")
+    back = sorted((r.bucket, r.device_id, r.max_temperature)
+                  for r in reshape.wide_to_long(wide_df, ["a", "z"], "max_temperature").collect())
+    assert back == [(at(0), "a", 11.0), (at(0), "z", 40.0), (at(3600), "z", 41.0)]
 
 
 def test_empty_inputs_keep_their_schemas(spark):

@@ -54,6 +54,14 @@ def test_lookback_picks_up_late_rows(spark, scratch):
     assert rows_of(etl.read_hourly_target(spark, target)) == rows_of(full(spark, late))
 
 
+def test_hour_tails_give_each_devices_last_reading(spark, scratch):
+    target = f"{scratch}/target"
+    etl.refresh_hourly_target(spark, raw(spark, [r for r in WALK if r[1] <= 3600]), target)
+    etl.refresh_hourly_target(spark, raw(spark, WALK), target)
+    last = {r.device_id: (r.ts, r.temperature) for r in etl.last_readings_from_tails(spark, target).collect()}
+    assert last == {"a": (datetime.datetime(2024, 1, 1, 3), 50), "b": (datetime.datetime(2024, 1, 1, 0, 30), 25)}
+
+
 def test_adopting_a_legacy_target_keeps_the_latest_id(spark, scratch):
     legacy = spark.createDataFrame(
         [(1, "a", datetime.datetime(2024, 1, 1, 0), 1.0, 1, 1.0),

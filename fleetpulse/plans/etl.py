@@ -9,6 +9,7 @@ the session's checkpoint root.
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,7 +138,6 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     tails_path = hour_tails_path(path)
     if cut is None:
         legged = movement.with_legs(valid)
-        recent = valid
     else:
         cut -= cut % HOUR
         seeds = last_readings_from_tails(spark, path, cut // HOUR)
@@ -146,11 +146,15 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
             partitioned.replace_partitions(hour_tails(earlier), tails_path, HOUR_KEY)
             seeds = last_readings_from_tails(spark, path, cut // HOUR)
         seeded = movement.seeded_from(valid, _ts(cut), seeds=seeds)
-        legged = movement.with_legs(seeded).where(~F.col("_is_seed"))
-        recent = valid.where(F.col("ts") >= _ts(cut))
-    fresh = rollups.hourly_rollup(legged)
-    partitioned.replace_partitions(with_hour_key(fresh), path, HOUR_KEY)
-    partitioned.replace_partitions(hour_tails(recent), tails_path, HOUR_KEY)
+        legged = movement.with_legs(seeded).where(~F.col("_is_seed")).drop("_is_seed")
+    # Two tables are written from the legs; keep them (spilling to disk) rather
+    # than parse and sort the readings twice. Lost blocks are recomputed.
+    legged = legged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        partitioned.replace_partitions(with_hour_key(rollups.hourly_rollup(legged)), path, HOUR_KEY)
+        partitioned.replace_partitions(hour_tails(legged.drop("leg_km")), tails_path, HOUR_KEY)
+    finally:
+        legged.unpersist()
     return {"mark": mark, "cut": cut}
 
 
@@ -228,16 +232,19 @@ def read_probe_store(spark: SparkSession, store: str) -> DataFrame:
     return result
 
 
-def probe_rollups_from(valid: DataFrame, start=None) -> dict[int, DataFrame]:
+def probe_rollups_from(valid: DataFrame, start=None, keep: bool = False) -> dict:
     """Both probe rollups for the intervals that end after ``start`` (all when None), empty ones included.
 
     Only readings from the first such interval on are rolled up; one seed per
     probe carries the leg from before, and each probe's first and last bucket
-    come from a time-only aggregate of all readings.
+    come from a time-only aggregate of all readings. With ``keep`` the legs are
+    persisted for several writes and returned under ``"_legged"``.
     """
     out = {}
     if start is None:
         legged = movement.probe_legs(valid, extra_carry=("ts",))
+        if keep:
+            legged = out["_legged"] = legged.persist(StorageLevel.MEMORY_AND_DISK)
         for minutes, width in WIDTHS.items():
             out[minutes] = rollups.probe_rollup(legged, width)
         return out
@@ -245,6 +252,8 @@ def probe_rollups_from(valid: DataFrame, start=None) -> dict[int, DataFrame]:
     lower_seconds = start_seconds - start_seconds % HOUR
     seeded = movement.seeded_from(valid, _ts(lower_seconds), PROBE_ORDER)
     legged = movement.probe_legs(seeded, extra_carry=("ts",)).where(~F.col("_is_seed"))
+    if keep:
+        legged = out["_legged"] = legged.persist(StorageLevel.MEMORY_AND_DISK)
     for minutes, width in WIDTHS.items():
         first_open = start_seconds - start_seconds % width
         spans = rollups.bucket_spans(valid, width)
@@ -253,11 +262,22 @@ def probe_rollups_from(valid: DataFrame, start=None) -> dict[int, DataFrame]:
     return out
 
 
+def _write_both(rollups_by_width: dict[int, DataFrame], store: str, end_limit=None) -> None:
+    """Writes both widths from legs computed once (kept, spilling to disk, for the two writes)."""
+    legged = rollups_by_width.pop("_legged")
+    try:
+        for minutes, rows in rollups_by_width.items():
+            if end_limit is not None:
+                rows = rows.where(F.col("time_interval_end") <= end_limit)
+            write_probe_rollup(rows, store, minutes)
+    finally:
+        legged.unpersist()
+
+
 def upsert_probe_rollups(spark: SparkSession, raw_probes: DataFrame, store: str, start=None) -> None:
     """Computes both rollups (from ``start`` on, or all) and replaces those intervals in the store."""
     valid = valid_readings(normalize_probes(raw_probes))
-    for minutes, rows in probe_rollups_from(valid, start).items():
-        write_probe_rollup(rows, store, minutes)
+    _write_both(probe_rollups_from(valid, start, keep=True), store)
 
 
 def probe_aggregates_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -277,8 +297,7 @@ def probe_rollup_backfill_into(spark: SparkSession, raw_probes: DataFrame, store
         if first is None:
             return
         start = first - 1
-    for minutes, rows in probe_rollups_from(valid, start).items():
-        write_probe_rollup(rows, store, minutes)
+    _write_both(probe_rollups_from(valid, start, keep=True), store)
 
 
 def _progress_path(store: str) -> str:
@@ -307,8 +326,7 @@ def refresh_probe_rollups(spark: SparkSession, raw_probes: DataFrame, store: str
         start = first - 1
     else:
         start = last
-    for minutes, rows in probe_rollups_from(valid, start).items():
-        write_probe_rollup(rows.where(F.col("time_interval_end") <= _ts(run_end)), store, minutes)
+    _write_both(probe_rollups_from(valid, start, keep=True), store, end_limit=_ts(run_end))
     marker = spark.range(1).select(_ts(run_end).alias("run_end"))
     partitioned.append(marker, _progress_path(store))
     return {"from": last, "to": run_end}

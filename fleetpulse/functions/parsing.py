@@ -16,9 +16,19 @@ DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)
 # Whole epoch seconds: ASCII digits only.
 EPOCH_DIGITS_PATTERN = r"^[0-9]+$"
 
+# Epoch-second text: ASCII digits, white space around them allowed.
+PADDED_EPOCH_PATTERN = r"^\s*[0-9]+\s*$"
+
+# The white-space characters stripped around a time text.
+EDGE_WHITESPACE = " \t\n\r\f\u000b"
+
 # Leading or trailing white space.
 EDGE_WHITESPACE_PATTERN = r"^\s+|\s+$"
 
+# Most digits a time text may have to give a timestamp; twelve digits reach past
+# the year 30000 and stay far from overflow.
+MAX_EPOCH_DIGITS = 12
+
 # The canonical position text, {"latitude": "<decimal>", "longitude": "<decimal>"}. Text
 # of exactly this shape is one JSON object with two valid coordinates, so it can
 # skip the full checks.
@@ -26,8 +36,6 @@ CANONICAL_POSITION_PATTERN = (
     r'^[{]"latitude": "-?[0-9]+([.][0-9]+)?", "longitude": "-?[0-9]+([.][0-9]+)?"[}]$'
 )
 
-# Largest epoch second a timestamp can hold here: 9999-12-31 23:59:59 UTC.
-MAX_EPOCH_SECONDS = 253402300799
 
 _POSITION_STRUCT = "struct<latitude string, longitude string>"
 
@@ -59,20 +67,24 @@ def coordinate_fault(field_text: Column) -> Column:
 
 
 def strip_edges(text: Column) -> Column:
-    """The text without surrounding white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(text, EDGE_WHITESPACE_PATTERN, "")
+    """The text without surrounding white space (spaces, tabs, newlines); no regular expression."""
+    return F.btrim(text, F.lit(EDGE_WHITESPACE))
 
 
 def epoch_text_seconds(text: Column) -> Column:
-    """Epoch seconds from padded digit text; null when it is anything else."""
-    stripped = strip_edges(text)
-    seconds = F.when(stripped.rlike(EPOCH_DIGITS_PATTERN), stripped.try_cast("bigint"))
-    return F.when(seconds <= F.lit(MAX_EPOCH_SECONDS), seconds)
+    """Epoch seconds from padded digit text; null when it is anything else.
+
+    One pattern test, then a plain trim and cast: this expression is also what
+    the optimizer copies into filters on ``ts``, so it is kept cheap.
+    """
+    core = strip_edges(text)
+    usable = text.rlike(PADDED_EPOCH_PATTERN) & (F.length(core) <= F.lit(MAX_EPOCH_DIGITS))
+    return F.when(usable, core.cast("bigint"))
 
 
 def epoch_text_fault(text: Column) -> Column:
     """True when a non-null time text, stripped, is not only ASCII digits."""
-    return text.isNotNull() & ~F.coalesce(strip_edges(text).rlike(EPOCH_DIGITS_PATTERN), F.lit(False))
+    return text.isNotNull() & ~F.coalesce(text.rlike(PADDED_EPOCH_PATTERN), F.lit(False))
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:

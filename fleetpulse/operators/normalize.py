@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.parsing import (
     EPOCH_DIGITS_PATTERN,
-    MAX_EPOCH_SECONDS,
     canonical_position,
     coordinate_fault,
     coordinate_value,
+    epoch_text_fault,
+    epoch_text_seconds,
     position_object,
-    strip_edges,
 )
 
 READING_COLUMNS = ["device_id", "ts", "temperature", "latitude", "longitude"]
@@ -35,7 +35,7 @@ def _parsed(raw: DataFrame, position: str, time_text: str | None) -> DataFrame:
     """
     extra = [position_object(F.col(position)).alias("_pos")]
     if time_text is not None:
-        extra.append(strip_edges(F.col(time_text)).alias("_time"))
+        extra.append(epoch_text_seconds(F.col(time_text)).alias("_seconds"))
     return raw.select("*", *extra)
 
 
@@ -47,12 +47,11 @@ def _position_faults(position: str):
 
 
 def _time_fault() -> Column:
-    return F.col("_time").isNotNull() & ~F.coalesce(F.col("_time").rlike(EPOCH_DIGITS_PATTERN), F.lit(False))
+    return epoch_text_fault(F.col("time"))
 
 
 def _time_seconds() -> Column:
-    seconds = F.when(F.col("_time").rlike(EPOCH_DIGITS_PATTERN), F.col("_time").try_cast("bigint"))
-    return F.when(seconds <= F.lit(MAX_EPOCH_SECONDS), seconds)
+    return F.col("_seconds")
 
 
 def _reasons(*flags) -> Column:

@@ -36,13 +36,13 @@ device_parsed AS (
     SELECT *,
            CASE WHEN _obj THEN json_extract_string(location, '$.latitude') END AS _lat_t,
            CASE WHEN _obj THEN json_extract_string(location, '$.longitude') END AS _lon_t,
-           CASE WHEN regexp_full_match(_t, '{_DIGITS}') THEN TRY_CAST(_t AS BIGINT) END AS _sec0
+           CASE WHEN regexp_full_match(_t, '{_DIGITS}') AND length(_t) <= 12 THEN TRY_CAST(_t AS BIGINT) END AS _sec0
     FROM device_fields
 ),
 readings AS (
     SELECT device_id,
-           CASE WHEN _sec0 <= 253402300799 THEN make_timestamp(_sec0 * 1000000) END AS ts,
-           CASE WHEN _sec0 <= 253402300799 THEN _sec0 END AS sec,
+           make_timestamp(_sec0 * 1000000) AS ts,
+           _sec0 AS sec,
            temperature,
            {_coordinate('_lat_t')} AS latitude,
            {_coordinate('_lon_t')} AS longitude,
@@ -449,6 +449,6 @@ flags AS (
     FROM device_parsed
 )
 SELECT device_id,
-       CASE WHEN _sec0 <= 253402300799 THEN make_timestamp(_sec0 * 1000000) END AS ts,
+       make_timestamp(_sec0 * 1000000) AS ts,
        temperature, {_coordinate('_lat_t')} AS latitude, {_coordinate('_lon_t')} AS longitude
 FROM flags WHERE NOT faulty"""

@@ -45,9 +45,14 @@ def position_object(text: Column) -> Column:
 
     Null unless ``text`` is exactly one JSON object (white space around it is
     allowed). Missing keys and JSON nulls give null fields; JSON numbers keep
-    their numeric text and other JSON values their JSON text.
+    their numeric text and other JSON values their JSON text. Text of the
+    canonical shape is split on its quotes instead of parsed, which gives the
+    same two values for a fraction of the cost.
     """
-    return F.try_variant_get(F.try_parse_json(text), "$", _POSITION_STRUCT)
+    parts = F.split(text, '"')
+    fast = F.struct(parts[3].alias("latitude"), parts[7].alias("longitude"))
+    return F.when(canonical_position(text), fast).otherwise(
+        F.try_variant_get(F.try_parse_json(text), "$", _POSITION_STRUCT))
 
 
 def canonical_position(text: Column) -> Column:

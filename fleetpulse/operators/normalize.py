@@ -149,3 +149,21 @@ def quarantine_probes(raw: DataFrame) -> DataFrame:
             .where(~canonical_position(F.col("position")) & (bad_json | bad_number))
             .select("device_id", "time", "temperature", "air_pressure", "height", "wind_speed", "position",
                     _reasons(("bad_json", bad_json), ("bad_number", bad_number)).alias("reasons")))
+
+
+def split_probes(raw: DataFrame):
+    """Both outputs of strict probe parsing: (typed rows strict mode accepts, quarantined raw rows)."""
+    obj, bad_json, bad_number = _position_faults("position")
+    flagged = _parsed(raw, "position", None).select(
+        "*", _reasons(("bad_json", bad_json), ("bad_number", bad_number)).alias("reasons"))
+    accepted = (flagged
+                .where(F.size("reasons") == 0)
+                .select(F.col("device_id"), F.timestamp_seconds(F.col("time")).alias("ts"),
+                        "temperature", "air_pressure", "height", "wind_speed",
+                        coordinate_value(obj["latitude"]).alias("latitude"),
+                        coordinate_value(obj["longitude"]).alias("longitude")))
+    rejected = (flagged
+                .where(F.size("reasons") > 0)
+                .select("device_id", "time", "temperature", "air_pressure", "height", "wind_speed", "position",
+                        "reasons"))
+    return accepted, rejected

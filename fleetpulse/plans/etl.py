@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 
 from fleetpulse.functions.buckets import HOUR, TEN_MINUTES
 from fleetpulse.operators import movement, rollups, targets
-from fleetpulse.operators.normalize import PROBE_ORDER, normalize_probes, normalize_readings, valid_readings
+from fleetpulse.operators.normalize import (
+    PROBE_ORDER,
+    normalize_probes,
+    normalize_readings,
+    split_probes,
+    split_readings,
+    valid_readings,
+)
 from fleetpulse.operators.profiling import last_reading
 from fleetpulse.schemas import HOURLY_AGGREGATES_COLUMNS, PROBE_ROLLUP_COLUMNS
 from fleetpulse.session import new_work_folder
@@ -173,6 +180,26 @@ def incremental_hourly_aggregates(spark: SparkSession, tables_dir: str, lookback
     return read_hourly_target(spark, path)
 
 
+# --- accepted and quarantined rows ---------------------------------------------------
+
+def store_split(accepted: DataFrame, rejected: DataFrame, folder: str) -> tuple[str, str]:
+    """Appends typed rows to ``folder``/readings and rejected raw rows to ``folder``/quarantine."""
+    readings, quarantine = f"{folder}/readings", f"{folder}/quarantine"
+    partitioned.append(accepted, readings)
+    partitioned.append(rejected, quarantine)
+    return readings, quarantine
+
+
+def store_device_readings(raw: DataFrame, folder: str) -> tuple[str, str]:
+    """Strict parsing of raw device readings into a readings table and a quarantine table."""
+    return store_split(*split_readings(raw), folder)
+
+
+def store_probe_readings(raw: DataFrame, folder: str) -> tuple[str, str]:
+    """Strict parsing of raw probe readings into a readings table and a quarantine table."""
+    return store_split(*split_probes(raw), folder)
+
+
 # --- raw layout round trip -------------------------------------------------------------
 
 def readings_raw_roundtrip(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

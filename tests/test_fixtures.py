@@ -227,3 +227,24 @@ def test_empty_inputs_keep_their_schemas(spark):
                                        "data_points bigint, distance double")
     mark = targets.high_water_mark(target).collect()
     assert len(mark) == 1 and mark[0].last_hour is None and mark[0].last_hour_text is None
+
+
+def test_split_tables_hold_every_row_once(spark, scratch):
+    from fleetpulse.plans import etl
+
+    df = spark.createDataFrame(MALFORMED, DEVICE_READINGS_RAW)
+    readings, quarantine = etl.store_device_readings(df, f"{scratch}/devices")
+    kept = spark.read.parquet(readings)
+    rejected = spark.read.parquet(quarantine)
+    assert kept.count() + rejected.count() == len(MALFORMED)
+    assert sorted(r.device_id for r in rejected.collect()) == ["m1", "m2", "m3", "m7"]
+    assert kept.columns == ["device_id", "ts", "temperature", "latitude", "longitude"]
+
+    probes = spark.createDataFrame(
+        [("p", BASE, 1.0, 2.0, 3.0, 4.0, '{"latitude": "1", "longitude": "2"}'),
+         ("p", BASE + 1, 1.0, 2.0, 3.0, 4.0, '{"latitude": "1", "longit'),
+         ("p", BASE + 2, 1.0, 2.0, 3.0, 4.0, '{"longitude": 2, "latitude": "x"}')], PROBE_READINGS_RAW)
+    readings, quarantine = etl.store_probe_readings(probes, f"{scratch}/probes")
+    assert spark.read.parquet(readings).count() == 1
+    reasons = sorted(tuple(r.reasons) for r in spark.read.parquet(quarantine).collect())
+    assert reasons == [("bad_json",), ("bad_number",)]

@@ -31,7 +31,7 @@ from fleetpulse.sources import jdbc, partitioned, raw_layout
 from fleetpulse.sources.tables import read_aggregated_data, read_device_readings, read_probe_readings
 
 HOUR_KEY = "hour_key"
-END_KEY = "end_key"
+START_HOUR_KEY = "start_hour"
 
 HOURLY_TARGET = T.StructType([
     T.StructField("device_id", T.StringType()),
@@ -218,7 +218,7 @@ PROBE_ROLLUP_TABLE = T.StructType(
     [T.StructField("device_id", T.StringType()), T.StructField("time_interval_end", T.TimestampType())]
     + [T.StructField(c, T.DoubleType()) for c in PROBE_ROLLUP_COLUMNS[2:-3]]
     + [T.StructField("distance_travelled", T.DoubleType()), T.StructField("data_gaps", T.LongType()),
-       T.StructField("has_gap", T.BooleanType()), T.StructField(END_KEY, T.LongType())]
+       T.StructField("has_gap", T.BooleanType()), T.StructField(START_HOUR_KEY, T.LongType())]
 )
 
 PROGRESS = T.StructType([T.StructField("run_end", T.TimestampType())])
@@ -228,10 +228,16 @@ def probe_table_path(store: str, minutes: int) -> str:
     return f"{store}/probe_aggregates_{'10min' if minutes == 10 else '1hour'}"
 
 
-def write_probe_table(rows: DataFrame, path: str) -> None:
-    """Replaces the stored intervals that ``rows`` holds (one partition per interval end)."""
-    keyed = rows.withColumn(END_KEY, F.floor(F.unix_seconds("time_interval_end") / F.lit(60)))
-    partitioned.replace_partitions(keyed, path, END_KEY)
+def write_probe_table(rows: DataFrame, path: str, width: int) -> None:
+    """Replaces the stored intervals that ``rows`` holds, keyed by (device_id, time_interval_end).
+
+    The table is partitioned by the hour in which an interval starts, so the
+    10-minute table has six interval ends per partition and the hourly one.
+    """
+    start = F.unix_seconds("time_interval_end") - F.lit(width)
+    keyed = rows.withColumn(START_HOUR_KEY, F.floor(start / F.lit(HOUR)))
+    partitioned.merge_partitions(keyed, path, PROBE_ROLLUP_TABLE, ["device_id", "time_interval_end"],
+                                 START_HOUR_KEY)
 
 
 def read_probe_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -240,7 +246,7 @@ def read_probe_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_probe_rollup(rows: DataFrame, store: str, minutes: int) -> None:
-    write_probe_table(rows, probe_table_path(store, minutes))
+    write_probe_table(rows, probe_table_path(store, minutes), WIDTHS[minutes])
 
 
 def read_probe_store(spark: SparkSession, store: str) -> DataFrame:

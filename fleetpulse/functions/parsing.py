@@ -22,9 +22,6 @@ PADDED_EPOCH_PATTERN = r"^\s*[0-9]+\s*$"
 # The white-space characters stripped around a time text.
 EDGE_WHITESPACE = " \t\n\r\f\u000b"
 
-# Leading or trailing white space.
-EDGE_WHITESPACE_PATTERN = r"^\s+|\s+$"
-
 # Most digits a time text may have to give a timestamp; twelve digits reach past
 # the year 30000 and stay far from overflow.
 MAX_EPOCH_DIGITS = 12

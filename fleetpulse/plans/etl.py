@@ -158,8 +158,10 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     # than parse and sort the readings twice. Lost blocks are recomputed.
     legged = legged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        partitioned.replace_partitions(with_hour_key(rollups.hourly_rollup(legged)), path, HOUR_KEY)
+        # Tails first: the target's latest hour is the resume point, so a run stopped
+        # between the two writes resumes from the old mark and redoes both.
         partitioned.replace_partitions(hour_tails(legged.drop("leg_km")), tails_path, HOUR_KEY)
+        partitioned.replace_partitions(with_hour_key(rollups.hourly_rollup(legged)), path, HOUR_KEY)
     finally:
         legged.unpersist()
     return {"mark": mark, "cut": cut}

@@ -5,12 +5,14 @@ Rows are made up for the tests; offsets are seconds after 2024-01-01 00:00:00 UT
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import movement, rollups
 from fleetpulse.operators.normalize import normalize_probes, normalize_readings, valid_readings
 from fleetpulse.plans import etl
 from fleetpulse.schemas import DEVICE_READINGS_RAW, PROBE_READINGS_RAW
+from fleetpulse.sources import partitioned
 
 BASE = 1704067200
 WALK = [("a", 3598, 10, 0, 0), ("a", 3599, 30, 0, 1), ("a", 3600, 20, 0, 2), ("a", 3601, None, 0, 2),
@@ -42,6 +44,24 @@ def test_incremental_equals_full_and_rerun_changes_nothing(spark, scratch):
     assert round(hour1[0].distance, 2) == 111195.08
 
 
+def test_a_run_stopped_before_the_target_write_is_redone(spark, scratch, monkeypatch):
+    target = f"{scratch}/target"
+    etl.refresh_hourly_target(spark, raw(spark, [r for r in WALK if r[1] <= 3600]), target)
+    real = partitioned.replace_partitions
+
+    def stop_at_target(df, path, column):
+        if path == target:
+            raise RuntimeError("run stopped")
+        real(df, path, column)
+
+    monkeypatch.setattr(partitioned, "replace_partitions", stop_at_target)
+    with pytest.raises(RuntimeError):
+        etl.refresh_hourly_target(spark, raw(spark, WALK), target)
+    monkeypatch.undo()
+    etl.refresh_hourly_target(spark, raw(spark, WALK), target)
+    assert rows_of(etl.read_hourly_target(spark, target)) == rows_of(full(spark, WALK))
+
+
 def test_lookback_picks_up_late_rows(spark, scratch):
     target = f"{scratch}/target"
     etl.refresh_hourly_target(spark, raw(spark, WALK), target)

@@ -46,3 +46,22 @@ def test_latest_readings_limits_each_task_before_the_shuffle(spark):
 def test_columns_are_pruned_at_the_scan(spark):
     plan = plan_text(device_reports.distinct_devices(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<device_id:string>" in plan
+
+
+def test_no_window_over_the_readings_is_keyed_by_device_alone(spark):
+    """A busy device must spread over many tasks: windows over readings are keyed by (device, chunk)."""
+    import re
+
+    plan = plan_text(device_reports.hourly_aggregates(spark, data_dir("sf0.001")), "formatted")
+    windows = []
+    for block in plan.split("\n\n"):
+        if re.match(r"\(\d+\) Window", block):
+            inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", block).group(1)
+            keys = re.search(r"\], \[([^\[\]]*)\], \[[^\[\]]*\]\s*$", block).group(1)
+            windows.append(({c.split("#")[0] for c in inputs.split(", ")}, [c.split("#")[0] for c in keys.split(", ")]))
+    assert windows
+    for inputs, keys in windows:
+        if "temperature" in inputs:
+            assert keys == ["device_id", "_chunk"], keys
+        else:
+            assert inputs <= {"device_id", "_chunk", "_block", "_tail"}, inputs

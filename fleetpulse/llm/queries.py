@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import simhash
+from fleetpulse.llm import decontamination, quality, secrets, simhash
 from fleetpulse.sources.tables import table_path
 
 
@@ -18,3 +18,19 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(_documents(spark, tables_dir), shingle_words=4, distance=4)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and whether all rules keep it."""
+    return quality.quality_report(_documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return decontamination.contaminated(_documents(spark, tables_dir), benchmark)
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets: counts, a digest of the base spans and all spans."""
+    return secrets.secret_report(_documents(spark, tables_dir))

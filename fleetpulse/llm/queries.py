@@ -5,12 +5,24 @@ Each function takes the session and the folder that holds one Parquet table per
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import decontamination, quality, secrets, simhash
+from fleetpulse.llm import bin_search, decontamination, packing, quality, secrets, simhash
 from fleetpulse.sources.tables import table_path
 
 
+#: The tokenizer file, in the folder named by TOKENIZER_DIR, and its end-of-text id.
+TOKENIZER, END_OF_TEXT = "word_bpe_49k.json", 49407
+#: The end id of the sequence assignment.
+SEQUENCE_END = 1
+
+
+def _tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
@@ -34,3 +46,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's secrets: counts, a digest of the base spans and all spans."""
     return secrets.secret_report(_documents(spark, tables_dir))
+
+
+def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed binary token ids, with piece ends and position resets."""
+    return packing.pack_documents(_documents(spark, tables_dir), _tokenizer_path(), END_OF_TEXT)
+
+
+def sequence_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    return bin_search.pack_by_search(_documents(spark, tables_dir), _tokenizer_path(), SEQUENCE_END)

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import bin_search, decontamination, packing, quality, secrets, simhash
+from fleetpulse.llm import bin_search, decontamination, html_text, packing, quality, secrets, simhash
 from fleetpulse.sources.tables import table_path
 
 
@@ -56,3 +56,8 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence and place of every piece of every document."""
     return bin_search.pack_by_search(_documents(spark, tables_dir), _tokenizer_path(), SEQUENCE_END)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(spark.read.parquet(table_path(tables_dir, "pages")))

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import bin_search, decontamination, html_text, packing, quality, secrets, simhash
+from fleetpulse.llm import bin_search, decontamination, html_text, language, licenses, packing, quality, secrets, simhash
 from fleetpulse.sources.tables import table_path
 
 
@@ -61,3 +61,13 @@ def sequence_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.main_text(spark.read.parquet(table_path(tables_dir, "pages")))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.find_licenses(_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    return language.document_languages(_documents(spark, tables_dir))

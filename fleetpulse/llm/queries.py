@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import bin_search, decontamination, html_text, language, licenses, packing, quality, secrets, simhash
+from fleetpulse.llm import bin_search, class_model, decontamination, html_text, language, licenses, packing, quality, secrets, simhash
 from fleetpulse.sources.tables import table_path
 
 
@@ -71,3 +71,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from those that are not held out."""
     return language.document_languages(_documents(spark, tables_dir))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document by word counts and by the class model."""
+    return class_model.score_documents(_documents(spark, tables_dir))

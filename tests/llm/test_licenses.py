@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from fleetpulse.llm.license_texts import NAMES, NOTICES
 from fleetpulse.llm.licenses import find_licenses
@@ -15,7 +16,7 @@ def test_names_and_notices_are_found_in_other_text(spark):
     pick = random.Random(1)
     prose = lambda: " ".join(pick.choices(["river", "stone", "of", "the", "walks", "slowly."], k=200))
     wanted = [(name, text) for name, texts in NAMES.items() for text in texts] + list(NOTICES.items())
-    wrapped = [text if n % 2 else text.replace(" ", "\n", text.count(" ") // 9) for n, (_, text) in enumerate(wanted)]
+    wrapped = [text if n % 2 else textwrap.fill(text, 70) for n, (_, text) in enumerate(wanted)]
     texts = [f"{prose()}\nThis work is under: {text}\n{prose()}" for text in wrapped]
     got = found(spark, texts)
     for number, (name, text) in enumerate(wanted):

@@ -29,7 +29,7 @@ TRIGGER_PARTS = (b"licen", b"copyright", b"permission", b"redistribut", b"public
 #: A sentence or line.
 SENTENCES = re.compile(r"[^\n]*?(?:[.!?](?=\s+[A-Z0-9(\"])|\n|\Z)", re.S)
 #: Sentences without a trigger that may lie between two that belong together.
-GAP = 2
+GAP = 4
 WORDS = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 #: Words that may differ from a template's, in 100 of its words; names leave none.
 CHANGES = 10

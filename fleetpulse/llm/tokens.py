@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words remembered per Python worker in each of two generations.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 #: Longer words are encoded whenever they occur, which bounds the memory.
 LONGEST_REMEMBERED = 64
 #: Below this character, lower case and normal form change letters one by one.
@@ -69,8 +69,10 @@ class WordTokenizer:
 
     def encode(self, text: bytes | None, end_id: int) -> bytes:
         """The text's ids and the end id, four bytes each; a null text has only the end id."""
-        words = self._words
-        return b"".join([words[word] for word in (text or b"").split()]) + end_id.to_bytes(4, "little")
+        words, data = self._words, text or b""
+        if b"<|" not in data:  # special tokens keep their case
+            data = data.lower()
+        return b"".join([words[word] for word in data.split()]) + end_id.to_bytes(4, "little")
 
 
 @lru_cache(maxsize=1)

@@ -11,26 +11,25 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Whole epoch seconds: ASCII digits only.
-EPOCH_DIGITS_PATTERN = r"^[0-9]+$"
+EPOCH_DIGITS_PATTERN = r"^[0-9]+\z"
 
 # Epoch-second text: ASCII digits, white space around them allowed.
-PADDED_EPOCH_PATTERN = r"^\s*[0-9]+\s*$"
+PADDED_EPOCH_PATTERN = r"^\s*[0-9]+\s*\z"
 
 # The white-space characters stripped around a time text.
 EDGE_WHITESPACE = " \t\n\r\f\u000b"
 
-# Most digits a time text may have to give a timestamp; twelve digits reach past
-# the year 30000 and stay far from overflow.
-MAX_EPOCH_DIGITS = 12
+# The last second that a timestamp, kept in microseconds, can hold.
+LAST_SECOND = (2**63 - 1) // 1_000_000
 
 # The canonical position text, {"latitude": "<decimal>", "longitude": "<decimal>"}. Text
 # of exactly this shape is one JSON object with two valid coordinates, so it can
 # skip the full checks.
 CANONICAL_POSITION_PATTERN = (
-    r'^[{]"latitude": "-?[0-9]+([.][0-9]+)?", "longitude": "-?[0-9]+([.][0-9]+)?"[}]$'
+    r'^[{]"latitude": "-?[0-9]+([.][0-9]+)?", "longitude": "-?[0-9]+([.][0-9]+)?"[}]\z'
 )
 
 
@@ -59,7 +58,7 @@ def canonical_position(text: Column) -> Column:
 
 def coordinate_value(field_text: Column) -> Column:
     """A coordinate as a double; null unless the text is a finite decimal number."""
-    value = F.when(field_text.rlike(DECIMAL_NUMBER_PATTERN), field_text.cast("double"))
+    value = F.when(field_text.rlike(DECIMAL_NUMBER_PATTERN), field_text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
@@ -74,14 +73,12 @@ def strip_edges(text: Column) -> Column:
 
 
 def epoch_text_seconds(text: Column) -> Column:
-    """Epoch seconds from padded digit text; null when it is anything else.
+    """Epoch seconds from padded digit text; null when it is anything else or beyond a timestamp.
 
     One pattern test, then a plain trim and cast: this expression is also what
     the optimizer copies into filters on ``ts``, so it is kept cheap.
     """
-    core = strip_edges(text)
-    usable = text.rlike(PADDED_EPOCH_PATTERN) & (F.length(core) <= F.lit(MAX_EPOCH_DIGITS))
-    return F.when(usable, core.cast("bigint"))
+    return F.when(text.rlike(PADDED_EPOCH_PATTERN), holdable_seconds(strip_edges(text).try_cast("bigint")))
 
 
 def epoch_text_fault(text: Column) -> Column:
@@ -89,6 +86,11 @@ def epoch_text_fault(text: Column) -> Column:
     return text.isNotNull() & ~F.coalesce(text.rlike(PADDED_EPOCH_PATTERN), F.lit(False))
 
 
+def holdable_seconds(seconds: Column) -> Column:
+    """The seconds if a timestamp can hold them, else null."""
+    return F.when(F.abs(seconds) <= F.lit(LAST_SECOND), seconds)
+
+
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a timestamp, independent of the session time zone."""
     return F.timestamp_seconds(seconds)

@@ -15,6 +15,7 @@ from fleetpulse.functions.parsing import (
     coordinate_value,
     epoch_text_fault,
     epoch_text_seconds,
+    holdable_seconds,
     position_object,
 )
 
@@ -31,8 +32,9 @@ def _parsed(raw: DataFrame, position: str, time_text: str | None) -> DataFrame:
     """Raw columns plus the parsed position object and, for text times, the stripped time.
 
     A separate projection, so each row's JSON is parsed once however many
-    expressions read the result.
+    expressions read the result. Keys that occur twice are let through, as other JSON readers do.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     extra = [position_object(F.col(position)).alias("_pos")]
     if time_text is not None:
         extra.append(epoch_text_seconds(F.col(time_text)).alias("_seconds"))
@@ -58,6 +60,12 @@ def _reasons(*flags) -> Column:
     return F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]))
 
 
+def _fail_on(rows: DataFrame, faulty: Column, message: str, shown: str) -> DataFrame:
+    """Fails the job on a faulty row. A filter, so it runs whichever columns are read later."""
+    error = F.raise_error(F.concat(F.lit(message), F.coalesce(F.col(shown), F.lit("")))).cast("boolean")
+    return rows.where(F.when(F.coalesce(faulty, F.lit(False)), error).otherwise(F.lit(True)))
+
+
 def normalize_readings(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed device readings: device_id, ts, temperature, latitude, longitude.
 
@@ -68,12 +76,10 @@ def normalize_readings(raw: DataFrame, strict: bool = False, keep: tuple[str, ..
     """
     obj, bad_json, bad_number = _position_faults("location")
     ts = F.timestamp_seconds(_time_seconds())
+    parsed = _parsed(raw, "location", "time")
     if strict:
-        faulty = bad_json | bad_number | _time_fault()
-        ts = F.when(faulty, F.raise_error(F.concat(F.lit("malformed device reading: "),
-                                                   F.coalesce(F.col("location"), F.lit("")))).cast("timestamp")
-                    ).otherwise(ts)
-    return _parsed(raw, "location", "time").select(
+        parsed = _fail_on(parsed, bad_json | bad_number | _time_fault(), "malformed device reading: ", "location")
+    return parsed.select(
         F.col("device_id"),
         ts.alias("ts"),
         F.col("temperature"),
@@ -127,13 +133,11 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 def normalize_probes(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed probe readings: device_id, ts, the four measures, latitude, longitude."""
     obj, bad_json, bad_number = _position_faults("position")
-    ts = F.timestamp_seconds(F.col("time"))
+    ts = F.timestamp_seconds(holdable_seconds(F.col("time")))
+    parsed = _parsed(raw, "position", None)
     if strict:
-        ts = F.when(bad_json | bad_number,
-                    F.raise_error(F.concat(F.lit("malformed probe position: "),
-                                           F.coalesce(F.col("position"), F.lit("")))).cast("timestamp")
-                    ).otherwise(ts)
-    return _parsed(raw, "position", None).select(
+        parsed = _fail_on(parsed, bad_json | bad_number, "malformed probe position: ", "position")
+    return parsed.select(
         F.col("device_id"),
         ts.alias("ts"),
         "temperature", "air_pressure", "height", "wind_speed",
@@ -158,7 +162,7 @@ def split_probes(raw: DataFrame):
         "*", _reasons(("bad_json", bad_json), ("bad_number", bad_number)).alias("reasons"))
     accepted = (flagged
                 .where(F.size("reasons") == 0)
-                .select(F.col("device_id"), F.timestamp_seconds(F.col("time")).alias("ts"),
+                .select(F.col("device_id"), F.timestamp_seconds(holdable_seconds(F.col("time"))).alias("ts"),
                         "temperature", "air_pressure", "height", "wind_speed",
                         coordinate_value(obj["latitude"]).alias("latitude"),
                         coordinate_value(obj["longitude"]).alias("longitude")))

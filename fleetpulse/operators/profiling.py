@@ -7,12 +7,8 @@ from fleetpulse.operators.normalize import READING_ORDER
 
 QUARTILES = [0.25, 0.5, 0.75]
 
-# Percentages asked of the approximate sketch for each quartile: the exact aims
-# for devices with up to SMALL_GROUP readings, then a grid of STEP-sized offsets
-# within +-SPAN around the quartile for larger devices.
-SMALL_GROUP = 16
-GRID_STEP = 1 / 128
-GRID_SPAN = 8
+# Percentages asked of the approximate sketch, from 0 to 1.
+GRID = 128
 
 
 def temperature_describe(valid: DataFrame, exact: bool = True, accuracy: int = 1000) -> DataFrame:
@@ -29,7 +25,7 @@ def temperature_describe(valid: DataFrame, exact: bool = True, accuracy: int = 1
     if exact:
         quartiles = F.percentile(t, QUARTILES)
     else:
-        quartiles = F.percentile_approx(t, _approx_percentages(), accuracy)
+        quartiles = F.percentile_approx(t, [k / GRID for k in range(GRID + 1)], accuracy)
     stats = (valid
              .groupBy("device_id")
              .agg(F.count("temperature").alias("count"),
@@ -41,42 +37,20 @@ def temperature_describe(valid: DataFrame, exact: bool = True, accuracy: int = 1
     if exact:
         picked = [F.col("_q")[i] for i in range(len(QUARTILES))]
     else:
-        picked = [_nearest_rank(F.col("_q"), F.col("count"), i, q) for i, q in enumerate(QUARTILES)]
+        picked = [_nearest_rank(F.col("_q"), F.col("count"), q) for q in QUARTILES]
     return stats.select("device_id", "count", "mean", "std", "min",
                         *[c.alias(n) for c, n in zip(picked, ("p25", "p50", "p75"))], "max")
 
 
-def _aim(n: int, q: float) -> float:
-    """The percentage whose sketch answer, rank ceil(p n) - 1, is rank round((n - 1) q)."""
-    return (int((n - 1) * q + 0.5) + 0.5) / n
-
-
-def _approx_percentages() -> list[float]:
-    out = []
-    for q in QUARTILES:
-        out += [_aim(n, q) for n in range(1, SMALL_GROUP + 1)]
-        out += [min(1.0, max(0.0, q + k * GRID_STEP)) for k in range(-GRID_SPAN, GRID_SPAN + 1)]
-    return out
-
-
-def _nearest_rank(sketch_values, n, index: int, q: float):
+def _nearest_rank(sketch_values, n, q: float):
     """The sketch value whose rank is nearest ``(n - 1) q``.
 
-    The sketch answers percentage ``p`` with the value at rank ``ceil(p n) - 1``.
-    Small devices read their exact aim; larger ones the grid percentage nearest
-    ``(round((n - 1) q) + 0.5) / n``, which lies within ``1 / n`` of ``q``. Exact
-    up to 128 readings; beyond, the grid adds at most ``n / 256`` ranks to the
-    sketch's ``n / accuracy``.
+    The sketch answers percentage ``p`` with the value at rank ``ceil(p n) - 1``, so rank r is
+    aimed at with ``(r + 0.5) / n``. The grid adds at most ``n / 256`` ranks, none up to 128
+    readings, to the sketch's ``n / accuracy``.
     """
-    per_quartile = SMALL_GROUP + 2 * GRID_SPAN + 1
-    base = index * per_quartile
-    target_rank = F.floor((n - F.lit(1)) * F.lit(q) + F.lit(0.5))
-    aim = (target_rank + F.lit(0.5)) / n
-    k = F.least(F.greatest(F.round((aim - F.lit(q)) / F.lit(GRID_STEP)), F.lit(-GRID_SPAN)), F.lit(GRID_SPAN))
-    small = F.lit(base) + n.cast("int")
-    large = F.lit(base + SMALL_GROUP + GRID_SPAN + 1) + k.cast("int")
-    position = F.when(n <= SMALL_GROUP, small).otherwise(large)
-    return F.when(n > 0, F.element_at(sketch_values, position))
+    rank = F.floor((n - F.lit(1)) * F.lit(q) + F.lit(0.5))
+    return F.when(n > 0, F.element_at(sketch_values, F.round((rank + F.lit(0.5)) / n * F.lit(GRID)).cast("int") + F.lit(1)))
 
 
 def table_profile(readings_with_location: DataFrame) -> DataFrame:

@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def wide_by_device(resampled: DataFrame, devices: list[str], value: str,
+def wide_by_device(resampled: DataFrame, devices: list[str | None], value: str,
                    bucket: str = "bucket") -> DataFrame:
     """One row per bucket, one column per listed device (``device_1`` ... in list order).
 
-    The pivot values are the explicit, bounded list, so the width of the
-    result never depends on the data. A cell is null when the bucket lies
-    outside that device's range.
+    The width of the result depends on the list alone, never on the data. A cell is null when
+    the bucket lies outside that device's range; a column whose device is None is all null.
     """
-    names = [f"device_{i + 1}" for i in range(len(devices))]
-    listed = resampled.where(F.col("device_id").isin(devices))
-    wide = (listed
-            .groupBy(bucket)
-            .pivot("device_id", devices)
-            .agg(F.first(value)))
-    return wide.select(bucket, *[F.col(f"`{d}`").alias(n) for d, n in zip(devices, names)])
+    cells = [F.first(F.when(F.col("device_id") == F.lit(device), F.col(value)), ignorenulls=True).alias(f"device_{n + 1}")
+             for n, device in enumerate(devices)]
+    return resampled.where(F.col("device_id").isin([d for d in devices if d is not None])).groupBy(bucket).agg(*cells)
 
 
 def long_non_empty(resampled: DataFrame, value: str = "max_temperature",

@@ -34,6 +34,9 @@ def bucket_grid(spans: DataFrame, key: list[str], width_seconds: int,
         *key, first, last,
         F.explode(F.sequence(F.lit(0).cast("bigint"),
                              F.floor((F.col(last) - F.col(first)) / F.lit(page_span)))).alias("_page"))
+    # Pages are dealt over the cluster: the spans are a small table, their buckets are not.
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = pages.repartition(tasks, *key, "_page")
     page_first = F.col(first) + F.col("_page") * F.lit(page_span)
     page_last = F.least(F.col(last), page_first + F.lit(page_span - width_seconds))
     return pages.select(*key, F.explode(F.sequence(page_first, page_last, F.lit(width_seconds))).alias(column))

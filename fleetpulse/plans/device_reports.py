@@ -1,19 +1,21 @@
 """Named jobs over the device readings.
 
 Every function takes ``(spark, tables_dir)``, reads the stored tables under
-``tables_dir`` and returns a lazy DataFrame; nothing is collected.
+``tables_dir`` and returns a DataFrame. Reports that other jobs build on are stored
+first, in a new folder of the session, and returned as stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.buckets import HOUR, MINUTE, TEN_MINUTES
-from fleetpulse.operators import movement, profiling, reshape, rollups, targets
+from fleetpulse.operators import fleet, movement, profiling, reshape, rollups, targets
 from fleetpulse.operators.normalize import (
     normalize_readings,
     quarantine_readings,
     valid_readings,
 )
+from fleetpulse.sources import partitioned
 from fleetpulse.sources.tables import read_aggregated_data, read_device_readings
 
 
@@ -39,7 +41,7 @@ def readings_normalized_strict(spark: SparkSession, tables_dir: str) -> DataFram
 
 def readings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw device rows that strict parsing rejects, with the reasons."""
-    return quarantine_readings(read_device_readings(spark, tables_dir))
+    return partitioned.store(quarantine_readings(read_device_readings(spark, tables_dir)), "readings_quarantine")
 
 
 # --- positions and legs -----------------------------------------------------
@@ -63,7 +65,7 @@ def leg_distances_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_last_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's latest valid reading, the seed of legs that cross run boundaries."""
-    return profiling.last_reading(_valid(spark, tables_dir))
+    return partitioned.store(profiling.last_reading(_valid(spark, tables_dir)), "device_last_reading")
 
 
 def repeated_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def repeated_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and hour: highest temperature, number of temperatures, metres moved."""
-    return rollups.hourly_rollup(_legs(spark, tables_dir))
+    return partitioned.store(rollups.hourly_rollup(_legs(spark, tables_dir)), "hourly_aggregates")
 
 
 def hourly_device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +116,23 @@ def hourly_distance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.hourly_distance_summary(_legs(spark, tables_dir))
 
 
+# --- fleet reports ----------------------------------------------------------------
+
+def device_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC day: km moved, hours with a reading and temperatures counted."""
+    return fleet.daily_distance(rollups.hourly_rollup(_legs(spark, tables_dir)))
+
+
+def position_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and quarter-degree cell: devices, readings and their mean temperature."""
+    return fleet.position_heatmap(_valid(spark, tables_dir))
+
+
+def position_jumps(spark: SparkSession, tables_dir: str, max_speed: float = 100.0) -> DataFrame:
+    """Legs faster than ``max_speed`` m/s, which point to wrong positions."""
+    return fleet.position_jumps(_valid(spark, tables_dir), max_speed)
+
+
 # --- profiles ---------------------------------------------------------------
 
 def temperature_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +153,7 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct device ids present in the readings."""
-    return profiling.distinct_devices(read_device_readings(spark, tables_dir, spread_scan=False))
+    return profiling.distinct_devices(read_device_readings(spark, tables_dir))
 
 
 def recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,19 +183,19 @@ def resample_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.resample(_valid(spark, tables_dir), MINUTE)
 
 
-def busiest_devices(spark: SparkSession, tables_dir: str, n: int = 3) -> list[str]:
-    """The ``n`` devices with the most valid readings (ties by id): the default pivot list."""
+def busiest_devices(spark: SparkSession, tables_dir: str, n: int = 3) -> list[str | None]:
+    """The ``n`` devices with the most valid readings (ties by id), None for those that don't exist."""
     rows = (_valid(spark, tables_dir)
             .groupBy("device_id").count()
             .orderBy(F.desc("count"), "device_id")
             .limit(n)
             .collect())
-    return [r.device_id for r in rows]
+    return [r.device_id for r in rows] + [None] * (n - len(rows))
 
 
 def _wide(spark: SparkSession, tables_dir: str, width: int, value: str, devices=None) -> DataFrame:
     devices = list(devices) if devices is not None else busiest_devices(spark, tables_dir)
-    resampled = rollups.resample(_valid(spark, tables_dir).where(F.col("device_id").isin(devices)), width)
+    resampled = rollups.resample(_valid(spark, tables_dir).where(F.col("device_id").isin([d for d in devices if d is not None])), width)
     return reshape.wide_by_device(resampled, devices, value)
 
 
@@ -219,11 +238,14 @@ def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aggregated_data_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy rollup target reduced to its latest row per device and hour."""
-    return targets.latest_version_per_hour(read_aggregated_data(spark, tables_dir))
+    latest = targets.latest_version_per_hour(read_aggregated_data(spark, tables_dir))
+    return partitioned.store(latest, "aggregated_data_dedup")
 
 
 def hourly_aggregates_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy rollup target against a recomputation, up to its high-water mark."""
     stored = read_aggregated_data(spark, tables_dir)
     mark = stored.agg(F.max("hour")).scalar()
-    return targets.reconcile(targets.latest_version_per_hour(stored), hourly_aggregates(spark, tables_dir), mark)
+    until = _valid(spark, tables_dir).where(F.col("ts") < mark + F.expr("interval 1 hour"))
+    recomputed = rollups.hourly_rollup(movement.with_legs(until))
+    return targets.reconcile(targets.latest_version_per_hour(stored), recomputed, mark)

@@ -1,8 +1,8 @@
 """Jobs that store results: the incremental hourly ETL, the raw-layout round trip and the probe rollup store.
 
-Each stored table is partitioned by its bucket, so refreshing buckets replaces
-whole partitions (see ``sources.partitioned``); a re-run over the same input
-rewrites the same partitions with the same rows and so changes nothing.
+The hourly target replaces all hours from a time on in one commit (see
+``sources.versioned``); the probe tables replace the intervals that a run computes (see
+``sources.partitioned``). A re-run over the same input changes nothing.
 Tables live under the folder a caller names, by default a new folder under
 the session's checkpoint root.
 """
@@ -24,10 +24,9 @@ from fleetpulse.operators.normalize import (
     split_readings,
     valid_readings,
 )
-from fleetpulse.operators.profiling import last_reading
 from fleetpulse.schemas import HOURLY_AGGREGATES_COLUMNS, PROBE_ROLLUP_COLUMNS
 from fleetpulse.session import new_work_folder
-from fleetpulse.sources import jdbc, partitioned, raw_layout
+from fleetpulse.sources import jdbc, partitioned, raw_layout, versioned
 from fleetpulse.sources.tables import read_aggregated_data, read_device_readings, read_probe_readings
 
 HOUR_KEY = "hour_key"
@@ -43,6 +42,10 @@ HOURLY_TARGET = T.StructType([
 ])
 
 
+#: The target without the key that partitions the stream's table.
+HOURLY_ROLLUP = T.StructType([field for field in HOURLY_TARGET.fields if field.name != HOUR_KEY])
+
+
 def epoch_seconds(value) -> int | None:
     """A time parameter as epoch seconds: an int, a datetime or ISO text (naive means UTC)."""
     if value is None or isinstance(value, int):
@@ -74,64 +77,37 @@ def with_hour_key(df: DataFrame) -> DataFrame:
 
 
 def read_hourly_target(spark: SparkSession, path: str) -> DataFrame | None:
-    target = partitioned.read_if_exists(spark, path, HOURLY_TARGET)
-    return None if target is None else target.select(*HOURLY_AGGREGATES_COLUMNS)
+    return versioned.read(spark, path, HOURLY_ROLLUP, "hour")
 
 
 def adopt_legacy_target(legacy: DataFrame, path: str) -> None:
-    """Stores a legacy rollup table as an hour-partitioned target, one row per key (greatest id wins)."""
-    latest = targets.latest_version_per_hour(legacy).select(*HOURLY_AGGREGATES_COLUMNS)
-    partitioned.replace_partitions(with_hour_key(latest), path, HOUR_KEY)
-
-
-# Each device's last valid reading per hour, kept beside the target (a folder
-# starting with "_" is not part of the target table when it is read).
-HOUR_TAILS = T.StructType([
-    T.StructField("device_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("temperature", T.IntegerType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField(HOUR_KEY, T.LongType()),
-])
-
-
-def hour_tails_path(path: str) -> str:
-    return f"{path}/_hour_tails"
+    """Stores a legacy rollup table as a target, one row per key (greatest id wins)."""
+    versioned.replace_from(targets.latest_version_per_hour(legacy).select(*HOURLY_AGGREGATES_COLUMNS), path, None)
 
 
 def hour_tails(valid: DataFrame) -> DataFrame:
     """Per device and hour, the last valid reading in order (ts, latitude, longitude, temperature)."""
     fields = ["ts", "latitude", "longitude", "temperature"]
-    return (valid
-            .withColumn(HOUR_KEY, F.floor(F.unix_seconds("ts") / F.lit(HOUR)))
-            .groupBy("device_id", HOUR_KEY)
-            .agg(F.max(F.struct(*fields)).alias("_last"))
-            .select("device_id", "_last.ts", "_last.temperature", "_last.latitude", "_last.longitude", HOUR_KEY))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(HOUR)) * F.lit(HOUR))
+    return (valid.groupBy("device_id", hour.alias("hour")).agg(F.max(F.struct(*fields)).alias("_last"))
+            .select("device_id", "hour", "_last.ts", "_last.temperature", "_last.latitude", "_last.longitude"))
 
 
-def last_readings_from_tails(spark: SparkSession, path: str, before_hour_key: int | None = None) -> DataFrame | None:
-    """Each device's last reading from the target's hour tails (optionally only hours before a key)."""
-    tails = partitioned.read_if_exists(spark, hour_tails_path(path), HOUR_TAILS)
-    if tails is None:
-        return None
-    if before_hour_key is not None:
-        tails = tails.where(F.col(HOUR_KEY) < before_hour_key)
-    return last_reading(tails.drop(HOUR_KEY))
+def device_hour_tails(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Each device's last valid reading of every hour, stored as a side table."""
+    valid = valid_readings(normalize_readings(read_device_readings(spark, tables_dir)))
+    return partitioned.store(hour_tails(valid), "device_hour_tails", path)
 
 
 def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: str,
                           lookback_hours: int = 0, backfill_start=None) -> dict:
     """One incremental run of the hourly ETL into the target at ``path``.
 
-    The cut is the backfill start if given, else the target's latest hour
-    minus ``lookback_hours``; an empty or absent target means a full load.
-    Every hour from the cut on is recomputed and its partition replaced;
-    earlier hours stay as stored. Legs that start before the cut count: each
-    device's last reading before the cut seeds its first leg. Seeds come from
-    the hour-tails side table the runs maintain, so a run reads only the new
-    rows' work plus one small table; the first run over a target without
-    tails derives them once from the earlier readings. Returns the mark and cut.
+    The cut is the backfill start if given, else the target's latest hour minus
+    ``lookback_hours``; an empty or absent target means a full load. All hours that start at
+    or after the cut are replaced by their rollup, also those that have no reading any more;
+    earlier hours stay as stored. Each device's last reading before them, taken from the
+    readings themselves so that late ones count, starts its first leg. Returns the mark and cut.
     """
     stored = read_hourly_target(spark, path)
     mark = _max_seconds(stored, "hour") if stored is not None else None
@@ -142,28 +118,12 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     else:
         cut = None
     valid = valid_readings(normalize_readings(raw_readings))
-    tails_path = hour_tails_path(path)
     if cut is None:
-        legged = movement.with_legs(valid)
+        legged, first_hour = movement.with_legs(valid), None
     else:
-        cut -= cut % HOUR
-        seeds = last_readings_from_tails(spark, path, cut // HOUR)
-        if seeds is None:
-            earlier = valid.where(F.col("ts") < _ts(cut))
-            partitioned.replace_partitions(hour_tails(earlier), tails_path, HOUR_KEY)
-            seeds = last_readings_from_tails(spark, path, cut // HOUR)
-        seeded = movement.seeded_from(valid, _ts(cut), seeds=seeds)
-        legged = movement.with_legs(seeded).where(~F.col("_is_seed")).drop("_is_seed")
-    # Two tables are written from the legs; keep them (spilling to disk) rather
-    # than parse and sort the readings twice. Lost blocks are recomputed.
-    legged = legged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Tails first: the target's latest hour is the resume point, so a run stopped
-        # between the two writes resumes from the old mark and redoes both.
-        partitioned.replace_partitions(hour_tails(legged.drop("leg_km")), tails_path, HOUR_KEY)
-        partitioned.replace_partitions(with_hour_key(rollups.hourly_rollup(legged)), path, HOUR_KEY)
-    finally:
-        legged.unpersist()
+        first_hour = -(-cut // HOUR) * HOUR
+        legged = movement.with_legs(movement.seeded_from(valid, _ts(first_hour))).where(~F.col("_is_seed"))
+    versioned.replace_from(rollups.hourly_rollup(legged), path, first_hour)
     return {"mark": mark, "cut": cut}
 
 
@@ -172,7 +132,7 @@ def incremental_hourly_aggregates(spark: SparkSession, tables_dir: str, lookback
     """The incremental hourly ETL: resume from the stored high-water mark and replace reprocessed hours.
 
     A target that does not exist yet is first taken over from the legacy
-    ``aggregated_data`` table (deduplicated, hour-partitioned). Returns the
+    ``aggregated_data`` table (deduplicated). Returns the
     whole target after the run.
     """
     path = target_path or new_work_folder(spark, "hourly_target")
@@ -297,13 +257,20 @@ def probe_rollups_from(valid: DataFrame, start=None, keep: bool = False) -> dict
     return out
 
 
-def _write_both(rollups_by_width: dict[int, DataFrame], store: str, end_limit=None) -> None:
-    """Writes both widths from legs computed once (kept, spilling to disk, for the two writes)."""
+def _write_both(rollups_by_width: dict[int, DataFrame], store: str, end_limit=None, only_new: bool = False) -> None:
+    """Writes both widths from legs computed once (kept, spilling to disk, for the two writes).
+
+    ``only_new`` leaves intervals that are stored already as they are.
+    """
     legged = rollups_by_width.pop("_legged")
     try:
         for minutes, rows in rollups_by_width.items():
             if end_limit is not None:
                 rows = rows.where(F.col("time_interval_end") <= end_limit)
+            stored = read_probe_table(rows.sparkSession, probe_table_path(store, minutes)) if only_new else None
+            if stored is not None:
+                key = ["device_id", "time_interval_end"]
+                rows = rows.join(stored.select(*key), key, "left_anti")
             write_probe_rollup(rows, store, minutes)
     finally:
         legged.unpersist()
@@ -339,8 +306,22 @@ def _progress_path(store: str) -> str:
     return f"{store}/progress"
 
 
+def _first_unstored(valid: DataFrame, stored: DataFrame | None, last: int) -> int:
+    """The earliest time from which a probe with newer readings than its stored intervals lacks some.
+
+    A probe that was silent across a run has no intervals for its silence until it speaks again.
+    """
+    if stored is None:
+        return _min_seconds(valid, "ts") - 1
+    ends = stored.groupBy("device_id").agg(F.max(F.unix_seconds("time_interval_end")).alias("_end"))
+    spans = valid.groupBy("device_id").agg(F.min(F.unix_seconds("ts")).alias("_first"), F.max(F.unix_seconds("ts")).alias("_last"))
+    open_from = (spans.join(ends, "device_id", "left").where(F.col("_end").isNull() | (F.col("_last") >= F.col("_end")))
+                 .agg(F.min(F.coalesce("_end", F.col("_first") - 1))).first()[0])
+    return last if open_from is None else open_from
+
+
 def refresh_probe_rollups(spark: SparkSession, raw_probes: DataFrame, store: str, run_time=None) -> dict:
-    """One scheduled run: store the intervals that closed since the last run, up to ``run_time``.
+    """One scheduled run: store the intervals that end by ``run_time`` and are not stored yet.
 
     The progress marker is the run time of the last completed run. Rows are
     written before the marker, so a failed run is retried from the same
@@ -360,8 +341,8 @@ def refresh_probe_rollups(spark: SparkSession, raw_probes: DataFrame, store: str
             return {"from": None, "to": run_end}
         start = first - 1
     else:
-        start = last
-    _write_both(probe_rollups_from(valid, start, keep=True), store, end_limit=_ts(run_end))
+        start = min(last, _first_unstored(valid, read_probe_table(spark, probe_table_path(store, 10)), last))
+    _write_both(probe_rollups_from(valid, start, keep=True), store, end_limit=_ts(run_end), only_new=True)
     marker = spark.range(1).select(_ts(run_end).alias("run_end"))
     partitioned.append(marker, _progress_path(store))
     return {"from": last, "to": run_end}

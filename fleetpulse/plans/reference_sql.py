@@ -36,7 +36,7 @@ device_parsed AS (
     SELECT *,
            CASE WHEN _obj THEN json_extract_string(location, '$.latitude') END AS _lat_t,
            CASE WHEN _obj THEN json_extract_string(location, '$.longitude') END AS _lon_t,
-           CASE WHEN regexp_full_match(_t, '{_DIGITS}') AND length(_t) <= 12 THEN TRY_CAST(_t AS BIGINT) END AS _sec0
+           CASE WHEN regexp_full_match(_t, '{_DIGITS}') AND TRY_CAST(_t AS HUGEINT) <= 9223372036854 THEN TRY_CAST(_t AS BIGINT) END AS _sec0
     FROM device_fields
 ),
 readings AS (

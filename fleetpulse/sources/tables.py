@@ -9,34 +9,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, by: tuple[str, ...] = ("device_id", "time")) -> DataFrame:
-    """Spreads a scan over all cores when its files give fewer splits than the cluster has.
-
-    Parsing JSON positions is the costliest per-row step and runs in the scan
-    stage. A table stored as a few small files yields a few splits, leaving
-    most cores idle; on large tables the splits outnumber the cores and this
-    does nothing. The hash is on device and time, so a busy device spreads
-    over all partitions, and the other columns can still be pruned.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *by)
+def stream_path(folder: str, pattern: str) -> str:
+    """The source path of a stream over ``pattern`` in ``folder``, be the matches files or folders of part files.
 
+    A stream source takes a single file only by a pattern, so a plain name becomes one.
+    """
+    plain = not any(character in pattern for character in "*?[{")
+    return f"{folder.rstrip('/')}/{f'{pattern[:-1]}[{pattern[-1]}]' if plain else pattern}"
 
-def read_device_readings(spark: SparkSession, tables_dir: str, spread_scan: bool = True) -> DataFrame:
-    """Raw device readings: device_id, temperature, location (JSON text), time (epoch text).
 
-    ``spread_scan=False`` for jobs that parse nothing and read few columns.
-    """
-    raw = spark.read.schema(DEVICE_READINGS_RAW).parquet(table_path(tables_dir, "device_readings"))
-    return spread(raw) if spread_scan else raw
+def read_device_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw device readings: device_id, temperature, location (JSON text), time (epoch text)."""
+    return spark.read.schema(DEVICE_READINGS_RAW).parquet(table_path(tables_dir, "device_readings"))
 
 
 def read_probe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw probe telemetry: device_id, time, four measures, position (JSON text)."""
-    return spread(spark.read.schema(PROBE_READINGS_RAW).parquet(table_path(tables_dir, "probe_readings")))
+    return spark.read.schema(PROBE_READINGS_RAW).parquet(table_path(tables_dir, "probe_readings"))
 
 
 def read_aggregated_data(spark: SparkSession, tables_dir: str) -> DataFrame:

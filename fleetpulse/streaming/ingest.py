@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators.normalize import split_readings
 from fleetpulse.schemas import DEVICE_READINGS_RAW, READINGS
 from fleetpulse.session import new_work_folder
+from fleetpulse.sources.tables import stream_path
 
 
 def start_ingest(spark: SparkSession, source_dir: str, file_pattern: str, folder: str,
                  max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Starts both ingest queries; returns them. Outputs: ``folder``/readings and ``folder``/quarantine."""
-    reader = spark.readStream.schema(DEVICE_READINGS_RAW).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(DEVICE_READINGS_RAW)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
+    raw = reader.parquet(stream_path(source_dir, file_pattern))
     accepted, rejected = split_readings(raw)
     queries = []
     for name, rows in (("readings", accepted), ("quarantine", rejected)):

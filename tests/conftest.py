@@ -12,11 +12,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (which holds sf0.001, sf0.01, sf0.1 and odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder

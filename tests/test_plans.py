@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from conftest import data_dir
+from compare import data_dir
 from fleetpulse.plans import device_reports, probe_reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

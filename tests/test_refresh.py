@@ -12,7 +12,7 @@ from fleetpulse.operators import movement, rollups
 from fleetpulse.operators.normalize import normalize_probes, normalize_readings, valid_readings
 from fleetpulse.plans import etl
 from fleetpulse.schemas import DEVICE_READINGS_RAW, PROBE_READINGS_RAW
-from fleetpulse.sources import partitioned
+from fleetpulse.sources import versioned
 
 BASE = 1704067200
 WALK = [("a", 3598, 10, 0, 0), ("a", 3599, 30, 0, 1), ("a", 3600, 20, 0, 2), ("a", 3601, None, 0, 2),
@@ -44,24 +44,47 @@ def test_incremental_equals_full_and_rerun_changes_nothing(spark, scratch):
     assert round(hour1[0].distance, 2) == 111195.08
 
 
-def test_a_run_stopped_before_the_target_write_is_redone(spark, scratch, monkeypatch):
+def test_a_run_stopped_before_its_commit_changes_nothing(spark, scratch, monkeypatch):
     target = f"{scratch}/target"
     etl.refresh_hourly_target(spark, raw(spark, [r for r in WALK if r[1] <= 3600]), target)
-    real = partitioned.replace_partitions
+    before = rows_of(etl.read_hourly_target(spark, target))
 
-    def stop_at_target(df, path, column):
-        if path == target:
-            raise RuntimeError("run stopped")
-        real(df, path, column)
+    def stop(row, path):
+        raise RuntimeError("run stopped")
 
-    monkeypatch.setattr(partitioned, "replace_partitions", stop_at_target)
+    monkeypatch.setattr(versioned, "_commit", stop)
     with pytest.raises(RuntimeError):
         etl.refresh_hourly_target(spark, raw(spark, WALK), target)
     monkeypatch.undo()
+    assert rows_of(etl.read_hourly_target(spark, target)) == before
     etl.refresh_hourly_target(spark, raw(spark, WALK), target)
     assert rows_of(etl.read_hourly_target(spark, target)) == rows_of(full(spark, WALK))
 
 
+def test_a_late_reading_before_the_cut_starts_the_next_leg(spark, scratch):
+    target = f"{scratch}/target"
+    etl.refresh_hourly_target(spark, raw(spark, WALK), target)
+    late = WALK + [("a", 10000, 40, 0.5, 2)]
+    etl.refresh_hourly_target(spark, raw(spark, late), target)
+    hour3 = [r for r in rows_of(etl.read_hourly_target(spark, target)) if r[1] == datetime.datetime(2024, 1, 1, 3)]
+    assert hour3 == [r for r in rows_of(full(spark, late)) if r[1] == datetime.datetime(2024, 1, 1, 3)]
+    assert round(hour3[0][4]) == 55598
+
+
+def test_backfill_replaces_whole_hours_from_its_start(spark, scratch):
+    target = f"{scratch}/target"
+    made_up = [("gone", 3600 * h, 10, 0, 0) for h in range(4)]
+    etl.refresh_hourly_target(spark, raw(spark, WALK + made_up), target)
+    # From 00:30 on: the hour from 00:00 stays, later hours without readings disappear.
+    etl.refresh_hourly_target(spark, raw(spark, WALK), target, backfill_start=BASE + 1800)
+    stored = rows_of(etl.read_hourly_target(spark, target))
+    assert [r[1].hour for r in stored if r[0] == "gone"] == [0]
+    assert [r for r in stored if r[0] != "gone"] == rows_of(full(spark, WALK))
+    # A start before the first reading replaces everything.
+    etl.refresh_hourly_target(spark, raw(spark, WALK), target, backfill_start=BASE - 86400)
+    assert rows_of(etl.read_hourly_target(spark, target)) == rows_of(full(spark, WALK))
+
+
 def test_lookback_picks_up_late_rows(spark, scratch):
     target = f"{scratch}/target"
     etl.refresh_hourly_target(spark, raw(spark, WALK), target)
@@ -74,12 +97,11 @@ def test_lookback_picks_up_late_rows(spark, scratch):
     assert rows_of(etl.read_hourly_target(spark, target)) == rows_of(full(spark, late))
 
 
-def test_hour_tails_give_each_devices_last_reading(spark, scratch):
-    target = f"{scratch}/target"
-    etl.refresh_hourly_target(spark, raw(spark, [r for r in WALK if r[1] <= 3600]), target)
-    etl.refresh_hourly_target(spark, raw(spark, WALK), target)
-    last = {r.device_id: (r.ts, r.temperature) for r in etl.last_readings_from_tails(spark, target).collect()}
-    assert last == {"a": (datetime.datetime(2024, 1, 1, 3), 50), "b": (datetime.datetime(2024, 1, 1, 0, 30), 25)}
+def test_hour_tails_hold_each_hours_last_reading(spark):
+    tails = etl.hour_tails(valid_readings(normalize_readings(raw(spark, WALK)))).collect()
+    at = lambda seconds: datetime.datetime(2024, 1, 1) + datetime.timedelta(seconds=seconds)
+    assert sorted((r.device_id, r.hour, r.ts, r.temperature) for r in tails) == [
+        ("a", at(0), at(3599), 30), ("a", at(3600), at(3601), None), ("a", at(10800), at(10800), 50), ("b", at(0), at(1800), 25)]
 
 
 def test_adopting_a_legacy_target_keeps_the_latest_id(spark, scratch):
@@ -138,3 +160,12 @@ def test_upsert_twice_changes_nothing_and_backfill_repairs(spark, scratch):
     more = probes_raw(spark, OFFSETS + [2000, 4000])
     etl.probe_rollup_backfill_into(spark, more, store, BASE + 1800)
     assert store_rows(spark, store) == batch_probe_rows(spark, more)
+
+
+def test_refresh_fills_a_silence_that_crosses_a_run(spark, scratch):
+    store = f"{scratch}/store"
+    offsets = [0, 1, 2, 2400, 2401, 9000]
+    for run in (1200, 2000, 3000, 9600):
+        seen = probes_raw(spark, [o for o in offsets if o <= run])
+        etl.refresh_probe_rollups(spark, seen, store, BASE + run)
+    assert store_rows(spark, store) == batch_probe_rows(spark, probes_raw(spark, offsets), BASE + 9600)

@@ -75,9 +75,14 @@ def repeated_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- hourly ETL and SQL reports ----------------------------------------------
 
+def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly rollup of all readings, computed and not stored."""
+    return rollups.hourly_rollup(_legs(spark, tables_dir))
+
+
 def hourly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and hour: highest temperature, number of temperatures, metres moved."""
-    return partitioned.store(rollups.hourly_rollup(_legs(spark, tables_dir)), "hourly_aggregates")
+    return partitioned.store(hourly_rollup(spark, tables_dir), "hourly_aggregates")
 
 
 def hourly_device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +125,7 @@ def hourly_distance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and UTC day: km moved, hours with a reading and temperatures counted."""
-    return fleet.daily_distance(rollups.hourly_rollup(_legs(spark, tables_dir)))
+    return fleet.daily_distance(hourly_rollup(spark, tables_dir))
 
 
 def position_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def plan_text(df, mode="simple"):
 
 
 def test_flagship_reads_and_shuffles_the_readings_once(spark):
-    df = device_reports.hourly_aggregates(spark, data_dir("sf0.01"))
+    df = device_reports.hourly_rollup(spark, data_dir("sf0.01"))
     df.collect()
     plan = plan_text(df)
     assert "isFinalPlan=true" in plan
@@ -52,7 +52,7 @@ def test_no_window_over_the_readings_is_keyed_by_device_alone(spark):
     """A busy device must spread over many tasks: windows over readings are keyed by (device, chunk)."""
     import re
 
-    plan = plan_text(device_reports.hourly_aggregates(spark, data_dir("sf0.001")), "formatted")
+    plan = plan_text(device_reports.hourly_rollup(spark, data_dir("sf0.001")), "formatted")
     windows = []
     for block in plan.split("\n\n"):
         if re.match(r"\(\d+\) Window", block):

@@ -22,7 +22,7 @@ from fleetpulse.llm.batches import id_and_text, text_bytes
 from fleetpulse.llm.license_texts import NAMES, NOTICES
 
 #: A block without any of these can't hold a template.
-TRIGGERS = re.compile(r"licen[cs]e|copyright|permission|redistribut|public domain|source code form|creative commons|a?gpl|apache-2|bsd-[23]|cc.by|cc0|mpl-2", re.I)
+TRIGGERS = re.compile(r"licen[cs]e|copyright|permission|redistribut|public domain|source code form|creative commons|a?gpl|apache-2|bsd-[23]|cc.by|cc0|mpl-2|\bmpl\b|mozilla", re.I)
 #: The same test for whole texts, in lower case.
 TRIGGER_PARTS = (b"licen", b"copyright", b"permission", b"redistribut", b"public domain", b"source code form", b"creative commons", b"gpl", b"apache-2",
                  b"bsd-", b"cc by", b"cc-by", b"cc0", b"mpl-2")

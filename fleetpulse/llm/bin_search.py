@@ -1,11 +1,12 @@
 """Packs documents into as few sequences as possible by swap-based local search.
 
 Texts are tokenized where they are read; only the lengths of their pieces are packed.
-Pieces are dealt round robin into groups of bounded size with the same mix of lengths.
+Pieces are dealt by a hash into groups of bounded size with the same mix of lengths.
 Each group starts from a best-fit packing. The emptiest sequence is then emptied into the
 others: a document moves where it fits, or takes the place of one or two shorter ones.
 Every step makes a fuller sequence fuller, so the sum of squared fills grows. Pieces of
-sequences that stay underfull are packed again, across groups, until one group is left.
+sequences that stay underfull are packed again in other groups, until one group is left or
+hardly any sequence gets full any more.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ GROUP_PIECES = 50_000
 SOURCES = 200
 #: Sequences filled to this share are done; the others are packed again with other groups'.
 FULL = 0.98
+#: A pass that finishes less than this share of its pieces is the last one.
+LEAST_FINISHED = 0.1
 
 
 def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
@@ -114,11 +118,11 @@ PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long, place
 
 
 def _pieces(source: DataFrame, tokenizer_path: str, end_id: int, capacity: int, schema: str) -> DataFrame:
-    """One row per piece of each document; ``place`` counts the pieces of a task."""
+    """One row per piece of each document; ``place`` tells all pieces apart."""
     definition = source.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, place = word_tokenizer(definition.value), 0
+        tokenizer, place = word_tokenizer(definition.value), TaskContext.get().partitionId() << 40
         for batch in batches:
             owners, rows = [], []
             for number, text in enumerate(text_bytes(batch["text"])):
@@ -152,21 +156,24 @@ def pack_by_search(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     folder = new_work_folder(spark, "packing")
     _pieces(source, tokenizer_path, end_id, capacity, schema).write.parquet(f"{folder}/pieces")
     waiting, result, number = spark.read.schema(schema).parquet(f"{folder}/pieces"), None, 0
+    count = waiting.count()
     packed_schema = schema + ", sequence_id long, offset long, done boolean"
     while True:
-        groups = math.ceil(waiting.count() / GROUP_PIECES)
+        groups = math.ceil(count / GROUP_PIECES)
         _pack_groups(waiting, groups, number, capacity, packed_schema).write.parquet(f"{folder}/packed-{number}")
         packed = spark.read.schema(packed_schema).parquet(f"{folder}/packed-{number}")
-        done = packed if groups <= 1 else packed.where("done")
+        waiting, before = packed.where("not done").select(waiting.columns), count
+        count = waiting.count()
+        last = groups <= 1 or count > (1 - LEAST_FINISHED) * before
+        done = packed if last else packed.where("done")
         result = done if result is None else result.unionByName(done)
-        if groups <= 1:
+        if last:
             return result.drop("place", "done")
-        waiting = packed.where("not done").select(waiting.columns)
         number += 1
 
 
 def _pack_groups(pieces: DataFrame, groups: int, number: int, capacity: int, schema: str) -> DataFrame:
-    """Packs each group in one task. ``number``, of the pass, keeps sequence ids apart."""
+    """Packs each group in one task. ``number``, of the pass, deals anew and keeps sequence ids apart."""
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy(np.int64)
@@ -179,5 +186,5 @@ def _pack_groups(pieces: DataFrame, groups: int, number: int, capacity: int, sch
         return rows.assign(sequence_id=(number << 56) + (int(key[0]) << 24) + bins[order],
                            offset=ends - lengths[order] - before[bins[order]], done=fill[bins[order]] >= FULL * capacity)
 
-    grouped = pieces.withColumn("_group", F.pmod(F.col("place"), F.lit(max(1, groups))))
+    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("place", F.lit(number)), F.lit(max(1, groups))))
     return grouped.groupBy("_group").applyInPandas(pack, schema)

@@ -89,9 +89,17 @@ def wording_differences(wanted: list[str], words: list[str]) -> list[str] | None
     if not allowed:
         size = len(wanted)
         return [] if any(words[at:at + size] == wanted for at in range(len(words) - size + 1)) else None
+    # The longest common run tells where the wording stands; what lies further off isn't part of it.
+    run = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
+    words = words[max(0, run.b - run.a - allowed):max(0, run.b - run.a + len(wanted) + allowed)]
     blocks = [block for block in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if block.size]
     if not blocks or sum(block.size for block in blocks) < len(wanted) - allowed:
         return None
+    # A few words that also occur nearby don't stretch the wording.
+    while len(blocks) > 1 and blocks[1].b - blocks[0].b > 2 * blocks[0].size:
+        del blocks[0]
+    while len(blocks) > 1 and blocks[-1].b - blocks[-2].b - blocks[-2].size > blocks[-1].size:
+        del blocks[-1]
     start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
     differences = []
     for kind, a, b, c, d in SequenceMatcher(None, wanted, words[start:end], autojunk=False).get_opcodes():

@@ -27,6 +27,14 @@ def test_names_and_notices_are_found_in_other_text(spark):
     assert all(len(found_names) == 1 for found_names in names)
 
 
+def test_notice_among_sentences_that_share_its_words(spark):
+    # Made-up sentences that speak of licences on both sides of a changed notice.
+    around = "The software licence of any person is a notice. Permission to sell copies is granted. " * 200
+    changed = NOTICES["MIT"].replace("free of charge", "free of any charge").replace("Permission is", "Permission was", 1)
+    got = found(spark, [f"{around}{changed} {around}"])
+    assert got[0, "MIT"].n_changes == 3 and "+any" in got[0, "MIT"].changes.split()
+
+
 def test_changed_words_are_listed_and_other_versions_refused(spark):
     changed = NOTICES["MIT"].replace("free of charge", "free of any charge").replace("merge, ", "")
     texts = [changed, "GNU General Public License, version 1", "CC BY 3.0", "A license to fish.", "", None, "x" * 5000,

@@ -112,6 +112,13 @@ def test_assignment_places_every_piece(spark, expected, monkeypatch):
     assert pack_by_search(frame(spark).limit(0), PATH, 1).count() == 0
 
 
+def test_pieces_that_never_fill_a_sequence_end_the_search(spark, monkeypatch):
+    monkeypatch.setattr(bin_search, "GROUP_PIECES", 20)
+    rows = [(n, "stone " * 150, "") for n in range(100)]
+    got = pack_by_search(spark.createDataFrame(rows, SCHEMA), PATH, 1, 256).collect()
+    assert sorted(row.doc_id for row in got) == list(range(100)) and len({row.sequence_id for row in got}) == 100
+
+
 def test_assignment_with_nulls_and_repeated_rows(spark):
     rows = [(None, None, ""), (5, "same text", ""), (5, "same text", ""), (None, "x", "")]
     got = pack_by_search(spark.createDataFrame(rows, SCHEMA), PATH, 1).collect()

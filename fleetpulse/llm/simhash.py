@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import id_and_text, rechunk, text_bytes
@@ -67,7 +67,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iter
     for batch in batches:
         found = np.fromiter((fingerprint(text, shingle_words) for text in text_bytes(batch["text"])),
                             np.uint64, batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(found.view(np.int64))],
+                                         ["doc_id", "text_hash", "fingerprint"])
 
 
 def ball(bits: list[int], radius: int) -> np.ndarray:
@@ -188,6 +189,30 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return found.where("b is not null").unionByName(_meet(crowded, partial(_emit_balls, distance=distance), _link_to_first))
 
 
+def _text_hash(text: Column) -> Column:
+    """Tells the texts of rows that share an id apart."""
+    return F.xxhash64(text.cast("string"))
+
+
+def _find_groups(docs: DataFrame, shingle_words: int, distance: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and per distinct fingerprint the root of its group and its ``first`` row.
+
+    First is the row with the smallest id; rows without an id come last.
+    """
+    spark = docs.sparkSession
+    folder = new_work_folder(spark, "simhash-prints")
+    source = id_and_text(docs, id_col, text_col).withColumn("text_hash", _text_hash(F.col("text")))
+    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, fingerprint long"
+    source.mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema).write.parquet(folder)
+    prints = spark.read.schema(schema).parquet(folder)
+    # Copies share a fingerprint, so only one row per distinct fingerprint enters the search.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    distinct = prints.groupBy("fingerprint").agg(first)
+    roots = connected_components(near_links(distinct, distance))
+    return prints, (distinct.join(roots, distinct.fingerprint == roots.node, "left")
+                    .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents whose SimHash fingerprints are linked by steps of at most ``distance`` bits.
@@ -197,31 +222,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
     Null and empty texts have fingerprint 0 and are linked like any other. Rows with a null
     id take part; a group of nothing else has a null component. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    folder = new_work_folder(spark, "simhash-prints")
-    source = id_and_text(docs, id_col, text_col)
-    kind = source.schema["doc_id"].dataType.simpleString()
-    source.mapInArrow(partial(_fingerprints, shingle_words=shingle_words),
-                      f"doc_id {kind}, fingerprint long").write.parquet(folder)
-    prints = spark.read.schema(f"doc_id {kind}, fingerprint long").parquet(folder)
-    # Copies share a fingerprint, so only one row per distinct fingerprint enters the search.
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct, distance))
-    grouped = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
-               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(lowest, "root").select("fingerprint", "component_id")
+    prints, groups = _find_groups(docs, shingle_words, distance, id_col, text_col)
+    lowest = groups.groupBy("root").agg(F.min("first").alias("lowest"))
+    components = groups.join(lowest, "root").select("fingerprint", F.col("lowest.doc_id").alias("component_id"))
     return prints.join(components, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keeps one document of each near-duplicate group, the one with the smallest id.
+    """Keeps exactly one row of each near-duplicate group, the one with the smallest id.
 
-    All columns stay as they are. Rows that share an id stay or go together; rows without
-    an id always stay.
+    All columns stay as they are. Of rows with the same id and text one stays; rows that share
+    an id but not the text are judged one by one. A row without an id stays only if its group
+    has no other.
     """
-    groups = near_duplicates(docs, shingle_words, distance, id_col, text_col)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti").select(docs.columns)
+    _, groups = _find_groups(docs, shingle_words, distance, id_col, text_col)
+    # A null id and an empty one may share a key: with the same text they are in one group anyway.
+    id_key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("")).alias("id_key")
+    kept = groups.groupBy("root").agg(F.min("first").alias("first")).select(id_key("first.doc_id"), "first.text_hash")
+    rows = docs.select(F.struct("*").alias("row"), id_key(id_col), _text_hash(F.col(text_col)).alias("text_hash"))
+    key = ["id_key", "text_hash"]
+    return rows.dropDuplicates(key).join(kept, key, "left_semi").select("row.*")

@@ -79,10 +79,17 @@ def test_nulls_repeated_ids_and_empty_tables(spark):
     assert got == [(-1, 3), (-1, 7), (3, 3), (7, 7), (7, 7)]
     assert near_duplicates(docs.limit(0)).count() == 0
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == 5
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, None), (7, "one two three four five")]
 
 
 def test_one_document_of_each_group_stays(spark):
     rows = [(key, text, 1) for key, text in enumerate(["a b c d e f", "A b c  d e f", "x y z", None])]
     kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rows = [(1, "a b c d e f", 1), (5, "a b c d e f", 2), (5, "u v w x y z", 3), (None, "k l m n o p", 4), (None, "k l m n o p", 5)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, text_hash int"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "k l m n o p"), (1, "a b c d e f"), (5, "u v w x y z")]

@@ -1,27 +1 @@
 """Column expressions: parsing, distances, buckets and labels."""
-
-from fleetpulse.functions.buckets import bucket_start, bucket_start_seconds
-from fleetpulse.functions.geo import cosine_law_km, great_circle_km, legacy_cosine_law_km
-from fleetpulse.functions.parsing import (
-    coordinate_fault,
-    coordinate_value,
-    epoch_text_fault,
-    epoch_text_seconds,
-    position_object,
-)
-from fleetpulse.functions.text import km_label, utc_text
-
-__all__ = [
-    "bucket_start",
-    "bucket_start_seconds",
-    "cosine_law_km",
-    "great_circle_km",
-    "legacy_cosine_law_km",
-    "coordinate_fault",
-    "coordinate_value",
-    "epoch_text_fault",
-    "epoch_text_seconds",
-    "position_object",
-    "km_label",
-    "utc_text",
-]

@@ -34,9 +34,18 @@ BASE_KINDS = (
     # Shorter runs can't pass, so looking for long ones finds the same spans.
     Kind("hex", r"[0-9a-f]{24,}"),
 )
+#: The first line of a private key; its last one has END for BEGIN.
+KEY_LINE = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+#: What may stand between the lines of a key, also in source code, where line breaks are written as escapes.
+KEY_GAP = r"""(?:[\s"'+,>#*|]|\\+[nrt])"""
+#: A key runs to its last line or, if that is missing, as far as there are headers and base64 lines; only the last may be short.
+PRIVATE_KEY = (
+    KEY_LINE + r"(?:[^-]*+(?:-(?!----)[^-]*+)*+" + KEY_LINE.replace("BEGIN", "END")
+    + rf"|(?:{KEY_GAP}*+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))++"
+    + rf"(?:{KEY_GAP}++[A-Za-z0-9+/]{{1,15}}+={{0,2}}+(?=[\x20\t]*+(?:[\r\n\\\"']|\Z)))?+|)")
 #: Credentials with a fixed shape, as their issuers document them.
 KINDS = BASE_KINDS + (
-    Kind("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Kind("private_key", PRIVATE_KEY),
     Kind("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,}"),
     Kind("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -169,7 +178,8 @@ def redact_secrets(docs: DataFrame, ledger_folder: str | None = None, text_col:
     ledger.update(texts, KINDS)
     marked = ledger.findings(KINDS).select(F.col("blob").alias("_blob"), F.lit(True).alias("_marked")).distinct()
     text = F.col(text_col)
-    for kind in KINDS:
+    # Private keys go first: a mark set within one would hide where it starts or ends.
+    for kind in sorted(KINDS, key=lambda kind: kind.name != "private_key"):
         # A value that is long enough ends the pattern of assignments.
         pattern = kind.pattern.removesuffix("+)") + f"{{{kind.least},}})" if kind.group else kind.pattern
         text = F.regexp_replace(text, pattern, mark)

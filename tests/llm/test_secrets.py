@@ -52,6 +52,24 @@ def test_fixed_shapes_are_found_and_redacted(spark):
     assert {r.doc_id: r.text for r in clean.collect()} == {**{n: "see [secret] here" for n in range(7)}, 99: "token = x", 100: None}
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys: the bodies are random letters.
+    pick = random.Random(2)
+    line = lambda size=64: "".join(pick.choices("ABCXYZabcxyz0189+/", k=size))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = [line(), line(20) + "AKIA" + "A1" * 9 + line(22), "0123456789abcdef" * 4, line(9) + "="]
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-256-CBC,00FF\n\n"
+    whole = "\n".join([begin, *body, end])
+    keys = [whole, whole.replace("\n", "\r\n"), whole.replace("\n", "\\n"), whole.replace("\n", " "), begin + "\n" + headers + whole[len(begin) + 1:],
+            "\n".join([begin, *body]), "\\n".join([begin, *body]), begin + "\n" + headers + "\n".join(body),
+            whole.replace("RSA ", "PGP ").replace("KEY-", "KEY BLOCK-"), begin + "\n" + line() * 3000 + "\n" + end]
+    docs = [(n, f"before token: {key}\nand after, -----", 1) for n, key in enumerate(keys)]
+    frame = spark.createDataFrame(docs, SCHEMA)
+    assert {r.text for r in redact_secrets(frame).collect()} == {"before token: [secret]\nand after, -----"}
+    spans = {r.doc_id: r.spans.split(",") for r in secret_report(frame).collect()}
+    assert all(f"private_key:14:{14 + len(key)}" in spans[n] for n, key in enumerate(keys))
+
+
 def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path):
     folder = str(tmp_path / "ledger")
     first = spark.createDataFrame([(1, "token=abcdef", 1), (2, "token=abcdef", 1), (3, "plain", 1)], SCHEMA)

@@ -1,13 +1,15 @@
 import math
 import random
+import tempfile
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 
 from fleetpulse.llm import class_model
-from fleetpulse.llm.class_model import exchange_clustering, score_documents
+from fleetpulse.llm.class_model import (END, Units, cluster, clustered_words, count_words, exchange_clustering, score_documents,
+                                         store_pairs, tokens)
 
 SCHEMA = "doc_id long, text string, score int"
 
@@ -58,6 +60,24 @@ def test_clustering_finds_the_best_classes():
     assert abs(value(exchange_clustering(pairs, 3)) - best) < 1e-6
 
 
+def test_words_beyond_the_most_frequent_are_clustered_by_their_neighbours(spark, monkeypatch):
+    """Made-up words of two kinds take turns; their endings say nothing about the kind."""
+    monkeypatch.setattr(class_model, "CLASSES", 4)
+    pick = random.Random(3)
+    kinds = [[f"{kind}{n}" + "-long" * 20 * (n == 7) + "-end" for n in range(700)] for kind in "xy"]
+    docs = [" ".join(pick.choice(kinds[n % 2]) for n in range(200)) for _ in range(400)]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    words = clustered_words(count_words(frame))
+    assert len(words) == 1400
+    of, table = cluster(store_pairs(frame, words, 3, f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/pairs"), words, 3)
+    units = Units(words)
+    found = [{of[units[word.encode()]] for word in kind} for kind in kinds]
+    assert not found[0] & found[1]
+    of_word = lambda word: of[units[word]]
+    want = Counter((of_word(a), of_word(b)) for doc in docs for a, b in pairwise([END, *tokens(doc.encode())]))
+    assert {(a, b): table[a, b] for a, b in np.argwhere(table)} == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert score_documents(docs).count() == 0

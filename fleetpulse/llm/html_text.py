@@ -34,6 +34,10 @@ NOISE_WORDS = {
     "navbar", "navigation", "newsletter", "notice", "notification", "pager", "pagination", "popup", "promo", "promoted",
     "recommended", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget"}
+#: Those that mark what readers wrote, which may be longer than the article.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
+#: A marked element is a wrapper of the article if it holds this share of the page's unlinked text; the smaller one is for those with a title or article inside.
+WRAPPER_SHARE, TITLED_SHARE = 0.8, 0.5
 #: Elements that end the text before and after them.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -57,12 +61,28 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 DIGITS = re.compile(r"\d+")
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element that is noise by its names or as a form, where its tag starts, and what it holds."""
+
+    at: int
+    outer: Mark | None
+    comments: bool
+    unlinked: int = 0
+    titled: bool = False
+    article: bool = False
+
+
 @dataclass(eq=False)
 class Element:
+    """``mark`` is the nearest mark on or around it; ``hidden`` elements are noise whatever they hold."""
+
     tag: str
     path: str
     parent: Element | None
     noise: bool
+    hidden: bool = False
+    mark: Mark | None = None
 
 
 @dataclass
@@ -77,21 +97,41 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _open(tag: str, attributes: str, parent: Element | None) -> Element:
+def _open(tag: str, attributes: str, parent: Element, at: int, wrappers: set[int]) -> Element:
     """The element of a start tag; its path names tags and classes without digits."""
-    name, noise = tag, tag in NOISE or (parent is not None and parent.noise)
+    name, hidden, marked, comments = tag, parent.hidden or (tag in NOISE and tag != "form"), tag == "form", False
     if attributes and not attributes.isspace():
         for key, *values in NAMES.findall(attributes):
             value, key = "".join(values), key.lower()
             if key == "class":
                 name += "".join(f".{DIGITS.sub('#', part)}" for part in sorted(value.split()))
             if key == "hidden" or (key == "aria-hidden" and value.lower() == "true"):
-                noise = True
+                hidden = True
             elif tag not in ("html", "body", "article", "main"):
-                noise = noise or any(word.lower() in NOISE_WORDS for word in WORDS.findall(value))
+                found = NOISE_WORDS.intersection(word.lower() for word in WORDS.findall(value))
+                marked, comments = marked or bool(found), comments or not found.isdisjoint(COMMENT_WORDS)
     if tag == "header":
-        noise = noise or not _inside(parent, ("article", "main"))
-    return Element(tag, f"{parent.path}/{name}" if parent else name, parent, noise)
+        hidden = hidden or not _inside(parent, ("article", "main"))
+    marked = marked and at not in wrappers
+    mark = Mark(at, parent.mark, comments) if marked else parent.mark
+    if mark and not hidden:
+        mark.titled |= tag in ("h1", "main")
+        mark.article |= tag == "article"
+    return Element(tag, f"{parent.path}/{name}", parent, parent.noise or hidden or marked, hidden, mark)
+
+
+def _wrappers(marks: list[Mark], unlinked: int) -> set[int]:
+    """Where the marked elements start that hold most of the page and so can't be noise."""
+    found = set()
+    for mark in reversed(marks):
+        titled = mark.titled or (mark.article and not mark.comments)
+        if mark.unlinked and (mark.unlinked >= TITLED_SHARE * unlinked if titled else not mark.comments and mark.unlinked >= WRAPPER_SHARE * unlinked):
+            found.add(mark.at)
+        if mark.outer:
+            mark.outer.unlinked += mark.unlinked
+            mark.outer.titled |= mark.titled
+            mark.outer.article |= mark.article and not mark.comments
+    return found
 
 
 def _inside(element: Element | None, tags: tuple[str, ...]) -> bool:
@@ -103,10 +143,19 @@ def _inside(element: Element | None, tags: tuple[str, ...]) -> bool:
 
 
 def read_blocks(page: str) -> list[Block]:
-    """The blocks of text outside scripts, menus, adverts and the like, in page order."""
+    """The blocks of text outside scripts, menus, adverts and the like, in page order.
+
+    An element that is named like those but holds most of the page's text is read as well.
+    """
+    blocks, wrappers = _read(page, set())
+    return _read(page, wrappers)[0] if wrappers else blocks
+
+
+def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
+    """The blocks outside noise, and where further elements start that wrap the article."""
     top = Element("html", "", None, False)
     stack, blocks, block, links = [top], [], Block(top), 0
-    at, size = 0, len(page)
+    at, size, marks, unlinked = 0, len(page), [], 0
 
     def end_block() -> None:
         nonlocal block
@@ -117,6 +166,11 @@ def read_blocks(page: str) -> list[Block]:
     while at < size:
         tag = MARKUP.search(page, at)
         text = page[at:tag.start() if tag else size]
+        if text and not links and not stack[-1].hidden:
+            length = len(text.strip())
+            unlinked += length
+            if stack[-1].mark:
+                stack[-1].mark.unlinked += length
         if text and not stack[-1].noise:
             block.parts.append(text)
             block.linked += len(text) if links else 0
@@ -153,7 +207,9 @@ def read_blocks(page: str) -> list[Block]:
                     break
                 if stack[number].tag in SCOPES:
                     break
-            element = _open(name, tag[3], stack[-1])
+            element = _open(name, tag[3], stack[-1], tag.start(), wrappers)
+            if element.mark and element.mark.at == tag.start():
+                marks.append(element.mark)
             if not tag[3].endswith("/"):
                 stack.append(element)
                 links += name == "a"
@@ -162,7 +218,7 @@ def read_blocks(page: str) -> list[Block]:
         elif name == "hr":
             end_block()
     end_block()
-    return blocks
+    return blocks, _wrappers(marks, unlinked)
 
 
 def _container(element: Element) -> Element:

@@ -25,6 +25,18 @@ def test_only_the_article_is_kept(spark):
     assert got == {1: TEXT, 2: TEXT, 3: TEXT[:TEXT.index("\nLast")]}
 
 
+def test_wrappers_named_like_noise_keep_the_article(spark):
+    story = "<h1>Title</h1><p>" + "The story goes on and on. " * 20 + "</p>"
+    text = "Title\n" + " ".join(["The story goes on and on."] * 20)
+    side = "<div class='sidebar'><p>Other news of today</p></div>"
+    talk = "<section id='comments'>" + "<article><p>I disagree with all of this, and at length.</p></article>" * 40 + "</section>"
+    bodies = [f"<div class='site has-sidebar'><div class='text'>{story}</div>{side}</div>", f"<form id='form1'><div>{story}</div>{side}</form>",
+              f"<div class='elementor-widget'><article>{story}</article></div>{side}", f"<div class='social nav'><div class='related'><main>{story}</main></div></div>{side}",
+              f"<div class='widget'><div>{story.replace('h1', 'h2')}</div></div>", f"<div class='text'>{story}</div>{talk}"]
+    got = texts(spark, [(n, f"http://h{n}.example/", f"<body>{body}</body>") for n, body in enumerate(bodies)])
+    assert got == dict.fromkeys(range(len(bodies)), text)
+
+
 def test_pages_follow_their_host(spark):
     usual = [(n, f"http://b.example/{n}", page("The story of this page. " * 3, "short")) for n in range(20)]
     odd = (50, "http://B.example:80/odd", page("Brief.", "<p>A long announcement that is the same on each page</p>" * 3))

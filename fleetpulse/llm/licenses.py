@@ -1,14 +1,15 @@
 """Licence notices in documents, recognised by conditional compression.
 
 A block of text that repeats a licence's wording compresses much better when the
-compressor may refer to that wording. Each candidate block is compressed with every
-template as a raw zstandard dictionary, the templates are ranked by how much smaller it
-gets, and those that help are confirmed by comparing the words one by one.
+compressor may refer to that wording. Short windows of each candidate block are compressed
+with every template as a raw zstandard dictionary. Templates that make a window smaller are
+confirmed by comparing the words around it one by one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -22,10 +23,10 @@ from fleetpulse.llm.batches import id_and_text, text_bytes
 from fleetpulse.llm.license_texts import NAMES, NOTICES
 
 #: A block without any of these can't hold a template.
-TRIGGERS = re.compile(r"licen[cs]e|copyright|permission|redistribut|public domain|source code form|creative commons|a?gpl|apache-2|bsd-[23]|cc.by|cc0|mpl-2|\bmpl\b|mozilla", re.I)
+TRIGGERS = re.compile(r"licen[cs]e|copyright|permission|redistribut|public domain|source code form|creative commons|a?gpl|apache-2|bsd-[23]|cc.by|cc0|mpl-2|\bmpl\b|mozilla|warrant(?:y|ies)|unencumbered", re.I)
 #: The same test for whole texts, in lower case.
 TRIGGER_PARTS = (b"licen", b"copyright", b"permission", b"redistribut", b"public domain", b"source code form", b"creative commons", b"gpl", b"apache-2",
-                 b"bsd-", b"cc by", b"cc-by", b"cc0", b"mpl-2")
+                 b"bsd-", b"cc by", b"cc-by", b"cc0", b"mpl-2", b"unencumbered")
 #: A sentence or line.
 SENTENCES = re.compile(r"[^\n]*?(?:[.!?](?=\s+[A-Z0-9(\"])|\n|\Z)", re.S)
 #: Sentences without a trigger that may lie between two that belong together.
@@ -33,6 +34,10 @@ GAP = 4
 WORDS = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 #: Words that may differ from a template's, in 100 of its words; names leave none.
 CHANGES = 10
+#: Words that tell licences apart and so can't differ.
+TELLING = {"affero", "lesser"}
+#: Characters compressed at once; in much longer texts a dictionary no longer helps.
+WINDOW = 500
 #: What stands before most licence names; the compressor can't use very short dictionaries.
 USUAL_START = "This work is licensed under the "
 #: Bytes that a template must save to be compared word by word.
@@ -66,32 +71,61 @@ class Templates:
     @lru_cache(maxsize=REMEMBERED_BLOCKS)
     def matches(self, block: str) -> tuple[Match, ...]:
         """The licences whose wording the block holds, the largest saving first, one match each."""
-        data = block.encode("utf-8", "replace")
-        size = len(self.plain.compress(data))
-        ranked = sorted(((size - len(compressor.compress(data)), number) for number, (_, _, compressor) in enumerate(self.known)),
-                        key=lambda pair: (-pair[0], pair[1]))
-        words, found = WORDS.findall(block.lower()), {}
-        for saved, number in ranked:
-            name, wanted, _ = self.known[number]
-            if saved >= LEAST_SAVED and name not in found:
-                differences = wording_differences(wanted, words)
-                if differences is not None:
-                    found[name] = Match(name, saved / size, len(differences), " ".join(differences))
-        return tuple(found.values())
-
-
-def wording_differences(wanted: list[str], words: list[str]) -> list[str] | None:
-    """Words that a text leaves out (-) or adds (+) within a template, None if it isn't that template.
-
-    Up to ``CHANGES`` in 100 words may differ, but none with a digit, such as a version.
+        placed = [(word.start(), word[0]) for word in WORDS.finditer(block.lower())]
+        starts, words = [start for start, _ in placed], [word for _, word in placed]
+        found: dict[tuple, tuple[int, int, Match]] = {}
+        for start, end in windows(block):
+            data = block[start:end].encode("utf-8", "replace")
+            size = len(self.plain.compress(data))
+            first, last = bisect_left(starts, start), bisect_left(starts, end)
+            for number, (name, wanted, compressor) in enumerate(self.known):
+                saved = size - len(compressor.compress(data))
+                if saved < LEAST_SAVED:
+                    continue
+                reach = 2 * len(wanted)
+                low = max(0, first - reach)
+                match = wording_differences(wanted, words[low:last + reach])
+                if match:
+                    at, to, differences = match
+                    key = number, low + at
+                    if key not in found or found[key][2].saved < saved / size:
+                        found[key] = low + at, low + to, Match(name, saved / size, len(differences), " ".join(differences))
+        # Where wordings overlap, the most complete one counts.
+        kept: list[tuple[int, int, Match]] = []
+        for at, to, match in sorted(found.values(), key=lambda item: (item[0] - item[1] + 2 * item[2].changes, -item[2].saved, item[0])):
+            if all(match.license == other.license or to <= start or at >= end for start, end, other in kept):
+                kept.append((at, to, match))
+        best: dict[str, Match] = {}
+        for _, _, match in kept:
+            best.setdefault(match.license, match)
+        return tuple(sorted(best.values(), key=lambda match: -match.saved))
+
+
+def windows(block: str) -> Iterator[tuple[int, int]]:
+    """Overlapping windows of a block around all that speaks of licences; a short block is one window."""
+    if len(block) <= WINDOW:
+        yield 0, len(block)
+        return
+    last = -WINDOW
+    for trigger in TRIGGERS.finditer(block):
+        if trigger.start() >= last + WINDOW // 4:
+            last = trigger.start()
+            yield max(0, last - WINDOW // 2), last + WINDOW // 2
+
+
+def wording_differences(wanted: list[str], words: list[str]) -> tuple[int, int, list[str]] | None:
+    """Where a template's wording starts and ends, and which words it leaves out (-) or adds (+); None if it isn't there.
+
+    Up to ``CHANGES`` in 100 words may differ, but none with a digit, such as a version, and none of ``TELLING``.
     """
     allowed = len(wanted) * CHANGES // 100
     if not allowed:
         size = len(wanted)
-        return [] if any(words[at:at + size] == wanted for at in range(len(words) - size + 1)) else None
+        return next(((at, at + size, []) for at in range(len(words) - size + 1) if words[at:at + size] == wanted), None)
     # The longest common run tells where the wording stands; what lies further off isn't part of it.
     run = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
-    words = words[max(0, run.b - run.a - allowed):max(0, run.b - run.a + len(wanted) + allowed)]
+    skipped = max(0, run.b - run.a - allowed)
+    words = words[skipped:max(0, run.b - run.a + len(wanted) + allowed)]
     blocks = [block for block in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if block.size]
     if not blocks or sum(block.size for block in blocks) < len(wanted) - allowed:
         return None
@@ -105,8 +139,8 @@ def wording_differences(wanted: list[str], words: list[str]) -> list[str] | None
     for kind, a, b, c, d in SequenceMatcher(None, wanted, words[start:end], autojunk=False).get_opcodes():
         if kind != "equal":
             differences += [f"-{word}" for word in wanted[a:b]] + [f"+{word}" for word in words[start + c:start + d]]
-    close = len(differences) <= allowed and not any(character.isdigit() for word in differences for character in word)
-    return differences if close else None
+    close = len(differences) <= allowed and not any(word[1:] in TELLING or any(map(str.isdigit, word)) for word in differences)
+    return (skipped + start, skipped + end, differences) if close else None
 
 
 @lru_cache(maxsize=1)
@@ -158,7 +192,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Lists the licence notices in every document.
 
     Returns one row per document, block and licence: ``doc_id``, ``license`` (SPDX identifier),
-    ``block_start`` and ``block_end`` (code points), ``saved`` (the share of the block's
+    ``block_start`` and ``block_end`` (code points), ``saved`` (the share of a window's
     compressed size that the licence's wording saves), ``n_changes`` and ``changes`` (words left
     out or added). Null and empty texts have none; repeated rows give repeated results.
     """

@@ -43,3 +43,10 @@ def test_changed_words_are_listed_and_other_versions_refused(spark):
     assert set(got) == {(0, "MIT"), (7, "MIT")}
     assert sorted(got[0, "MIT"].changes.split()) == ["+any", "-merge"]
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_names_and_notices_in_long_text_without_breaks(spark):
+    pick = random.Random(4)
+    prose = lambda: " ".join("".join(pick.choices("abcdefghijklmnoprstuvw", k=pick.randint(2, 9))) for _ in range(4000))
+    got = found(spark, [f"{prose()} under the MIT License {prose()}", f"{prose()} {NOTICES['MIT'].lower().replace('. ', ' ')} {prose()}"])
+    assert set(got) == {(0, "MIT"), (1, "MIT")}

@@ -25,7 +25,13 @@ NAMES = {
     "Unlicense": ["The Unlicense"],
 }
 
+GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This
+{work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details."""
+
 NOTICES = {
+    "AGPL-3.0": GNU_NOTICE.format(work="program", kind="Affero General", version="3"),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
 applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES
@@ -35,12 +41,13 @@ under the License.""",
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
 following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
 following disclaimer in the documentation and/or other materials provided with the distribution.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This
-program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.""",
+    "GPL-2.0": GNU_NOTICE.format(work="program", kind="General", version="2"),
+    "GPL-3.0": GNU_NOTICE.format(work="program", kind="General", version="3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.0": GNU_NOTICE.format(work="library", kind="Library General", version="2"),
+    "LGPL-2.1": GNU_NOTICE.format(work="library", kind="Lesser General", version="2.1"),
+    "LGPL-3.0": GNU_NOTICE.format(work="program", kind="Lesser General", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
 copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
@@ -52,3 +59,5 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
 compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
 non-commercial, and by any means.""",
 }
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written permission."""

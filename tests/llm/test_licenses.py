@@ -50,3 +50,8 @@ def test_names_and_notices_in_long_text_without_breaks(spark):
     prose = lambda: " ".join("".join(pick.choices("abcdefghijklmnoprstuvw", k=pick.randint(2, 9))) for _ in range(4000))
     got = found(spark, [f"{prose()} under the MIT License {prose()}", f"{prose()} {NOTICES['MIT'].lower().replace('. ', ' ')} {prose()}"])
     assert set(got) == {(0, "MIT"), (1, "MIT")}
+
+
+def test_similar_notices_are_told_apart(spark):
+    names = ["AGPL-3.0", "LGPL-3.0", "LGPL-2.1", "LGPL-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause"]
+    assert set(found(spark, [NOTICES[name] for name in names])) == set(enumerate(names))

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.llm import bin_search, class_model, decontamination, html_text, language, licenses, packing, quality, secrets, simhash
+from fleetpulse.llm import bin_search, class_model, decontamination, html_text, language, licenses, packing, quality, rule_ensemble, secrets, simhash
 from fleetpulse.sources.tables import table_path
 
 
@@ -76,3 +76,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document by word counts and by the class model."""
     return class_model.score_documents(_documents(spark, tables_dir))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is of good quality, by weighted rules learned from ``labels``."""
+    return rule_ensemble.score_quality(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")))

@@ -1,8 +1,7 @@
 """Jobs that store results: the incremental hourly ETL, the raw-layout round trip and the probe rollup store.
 
-The hourly target replaces all hours from a time on in one commit (see
-``sources.versioned``); the probe tables replace the intervals that a run computes (see
-``sources.partitioned``). A re-run over the same input changes nothing.
+Rollup tables replace a time range in one commit (see ``sources.versioned``); both probe
+tables and their progress marker change together. A re-run over the same input changes nothing.
 Tables live under the folder a caller names, by default a new folder under
 the session's checkpoint root.
 """
@@ -29,21 +28,15 @@ from fleetpulse.session import new_work_folder
 from fleetpulse.sources import jdbc, partitioned, raw_layout, versioned
 from fleetpulse.sources.tables import read_aggregated_data, read_device_readings, read_probe_readings
 
-HOUR_KEY = "hour_key"
-START_HOUR_KEY = "start_hour"
-
-HOURLY_TARGET = T.StructType([
+HOURLY_ROLLUP = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("hour", T.TimestampType()),
     T.StructField("max_temperature", T.DoubleType()),
     T.StructField("data_points", T.LongType()),
     T.StructField("distance", T.DoubleType()),
-    T.StructField(HOUR_KEY, T.LongType()),
 ])
-
-
-#: The target without the key that partitions the stream's table.
-HOURLY_ROLLUP = T.StructType([field for field in HOURLY_TARGET.fields if field.name != HOUR_KEY])
+#: The hourly rollup's table in a store.
+HOURLY_TABLE = "hourly_aggregates"
 
 
 def epoch_seconds(value) -> int | None:
@@ -72,17 +65,14 @@ def _ts(seconds: int):
 
 # --- the hourly rollup target ------------------------------------------------------
 
-def with_hour_key(df: DataFrame) -> DataFrame:
-    return df.withColumn(HOUR_KEY, F.floor(F.unix_seconds("hour") / F.lit(HOUR)))
-
-
-def read_hourly_target(spark: SparkSession, path: str) -> DataFrame | None:
-    return versioned.read(spark, path, HOURLY_ROLLUP, "hour")
+def read_hourly_target(spark: SparkSession, path: str, version: versioned.Version | None = None) -> DataFrame | None:
+    return versioned.read(spark, path, HOURLY_TABLE, version)
 
 
 def adopt_legacy_target(legacy: DataFrame, path: str) -> None:
     """Stores a legacy rollup table as a target, one row per key (greatest id wins)."""
-    versioned.replace_from(targets.latest_version_per_hour(legacy).select(*HOURLY_AGGREGATES_COLUMNS), path, None)
+    rows = targets.latest_version_per_hour(legacy).select(*HOURLY_AGGREGATES_COLUMNS)
+    versioned.replace_from(rows, path, None, HOURLY_TABLE, "hour")
 
 
 def hour_tails(valid: DataFrame) -> DataFrame:
@@ -108,23 +98,23 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     or after the cut are replaced by their rollup, also those that have no reading any more;
     earlier hours stay as stored. Each device's last reading before them, taken from the
     readings themselves so that late ones count, starts its first leg. Returns the mark and cut.
+    If another run changes the target meanwhile, this one starts again from what that one left.
     """
-    stored = read_hourly_target(spark, path)
-    mark = _max_seconds(stored, "hour") if stored is not None else None
-    if backfill_start is not None:
-        cut = epoch_seconds(backfill_start)
-    elif mark is not None:
-        cut = mark - lookback_hours * HOUR
-    else:
-        cut = None
-    valid = valid_readings(normalize_readings(raw_readings))
-    if cut is None:
-        legged, first_hour = movement.with_legs(valid), None
-    else:
+    valid, used = valid_readings(normalize_readings(raw_readings)), {}
+
+    def change(version: versioned.Version):
+        stored = read_hourly_target(spark, path, version)
+        mark = _max_seconds(stored, "hour") if stored is not None else None
+        cut = epoch_seconds(backfill_start) if backfill_start is not None else None if mark is None else mark - lookback_hours * HOUR
+        used.update(mark=mark, cut=cut)
+        if cut is None:
+            return [versioned.Write(HOURLY_TABLE, rollups.hourly_rollup(movement.with_legs(valid)), "hour")], {}
         first_hour = -(-cut // HOUR) * HOUR
         legged = movement.with_legs(movement.seeded_from(valid, _ts(first_hour))).where(~F.col("_is_seed"))
-    versioned.replace_from(rollups.hourly_rollup(legged), path, first_hour)
-    return {"mark": mark, "cut": cut}
+        return [versioned.Write(HOURLY_TABLE, rollups.hourly_rollup(legged), "hour", first_hour)], {}
+
+    versioned.update(spark, path, change)
+    return used
 
 
 def incremental_hourly_aggregates(spark: SparkSession, tables_dir: str, lookback_hours: int = 0,
@@ -180,51 +170,22 @@ PROBE_ROLLUP_TABLE = T.StructType(
     [T.StructField("device_id", T.StringType()), T.StructField("time_interval_end", T.TimestampType())]
     + [T.StructField(c, T.DoubleType()) for c in PROBE_ROLLUP_COLUMNS[2:-3]]
     + [T.StructField("distance_travelled", T.DoubleType()), T.StructField("data_gaps", T.LongType()),
-       T.StructField("has_gap", T.BooleanType()), T.StructField(START_HOUR_KEY, T.LongType())]
+       T.StructField("has_gap", T.BooleanType())]
 )
 
-PROGRESS = T.StructType([T.StructField("run_end", T.TimestampType())])
-
-
-def probe_table_path(store: str, minutes: int) -> str:
-    return f"{store}/probe_aggregates_{'10min' if minutes == 10 else '1hour'}"
-
-
-def write_probe_table(rows: DataFrame, path: str, width: int) -> None:
-    """Replaces the stored intervals that ``rows`` holds, keyed by (device_id, time_interval_end).
-
-    The table is partitioned by the hour in which an interval starts, so the
-    10-minute table has six interval ends per partition and the hourly one.
-    """
-    start = F.unix_seconds("time_interval_end") - F.lit(width)
-    keyed = rows.withColumn(START_HOUR_KEY, F.floor(start / F.lit(HOUR)))
-    partitioned.merge_partitions(keyed, path, PROBE_ROLLUP_TABLE, ["device_id", "time_interval_end"],
-                                 START_HOUR_KEY)
-
-
-def read_probe_table(spark: SparkSession, path: str) -> DataFrame | None:
-    table = partitioned.read_if_exists(spark, path, PROBE_ROLLUP_TABLE)
-    return None if table is None else table.select(*PROBE_ROLLUP_COLUMNS)
-
-
-def write_probe_rollup(rows: DataFrame, store: str, minutes: int) -> None:
-    write_probe_table(rows, probe_table_path(store, minutes), WIDTHS[minutes])
+#: The probe tables of a store by interval seconds, and the mark of the last scheduled run.
+PROBE_TABLES = {TEN_MINUTES: "probe_aggregates_10min", HOUR: "probe_aggregates_1hour"}
+PROBE_RUN_END = "probe_run_end"
 
 
 def read_probe_store(spark: SparkSession, store: str) -> DataFrame:
-    """Both probe rollup tables, with ``interval_minutes`` 10 or 60."""
-    parts = []
-    for minutes in WIDTHS:
-        table = read_probe_table(spark, probe_table_path(store, minutes))
-        if table is not None:
-            parts.append(table.withColumn("interval_minutes", F.lit(minutes)))
-    if not parts:
-        empty = spark.createDataFrame([], PROBE_ROLLUP_TABLE).select(*PROBE_ROLLUP_COLUMNS)
-        return empty.withColumn("interval_minutes", F.lit(10))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    """Both probe rollup tables of one version of the store, with ``interval_minutes`` 10 or 60."""
+    version, parts = versioned.latest(spark, store), []
+    for minutes, width in WIDTHS.items():
+        table = versioned.read(spark, store, PROBE_TABLES[width], version)
+        table = spark.createDataFrame([], PROBE_ROLLUP_TABLE) if table is None else table
+        parts.append(table.select(*PROBE_ROLLUP_COLUMNS, F.lit(minutes).alias("interval_minutes")))
+    return parts[0].unionByName(parts[1])
 
 
 def probe_rollups_from(valid: DataFrame, start=None, keep: bool = False) -> dict:
@@ -257,21 +218,17 @@ def probe_rollups_from(valid: DataFrame, start=None, keep: bool = False) -> dict
     return out
 
 
-def _write_both(rollups_by_width: dict[int, DataFrame], store: str, end_limit=None, only_new: bool = False) -> None:
-    """Writes both widths from legs computed once (kept, spilling to disk, for the two writes).
+def _update_both(spark: SparkSession, store: str, rollups_by_width: dict[int, DataFrame], start=None) -> None:
+    """Replaces the intervals that end after ``start`` (all when None) in both tables, in one commit.
 
-    ``only_new`` leaves intervals that are stored already as they are.
+    The legs are computed once and kept, spilling to disk, for the two writes.
     """
     legged = rollups_by_width.pop("_legged")
+    after = versioned.BEGINNING if start is None else epoch_seconds(start) + 1
+    writes = [versioned.Write(PROBE_TABLES[WIDTHS[minutes]], rows, "time_interval_end", after)
+              for minutes, rows in rollups_by_width.items()]
     try:
-        for minutes, rows in rollups_by_width.items():
-            if end_limit is not None:
-                rows = rows.where(F.col("time_interval_end") <= end_limit)
-            stored = read_probe_table(rows.sparkSession, probe_table_path(store, minutes)) if only_new else None
-            if stored is not None:
-                key = ["device_id", "time_interval_end"]
-                rows = rows.join(stored.select(*key), key, "left_anti")
-            write_probe_rollup(rows, store, minutes)
+        versioned.update(spark, store, lambda version: (writes, {}))
     finally:
         legged.unpersist()
 
@@ -279,7 +236,7 @@ def _write_both(rollups_by_width: dict[int, DataFrame], store: str, end_limit=No
 def upsert_probe_rollups(spark: SparkSession, raw_probes: DataFrame, store: str, start=None) -> None:
     """Computes both rollups (from ``start`` on, or all) and replaces those intervals in the store."""
     valid = valid_readings(normalize_probes(raw_probes))
-    _write_both(probe_rollups_from(valid, start, keep=True), store)
+    _update_both(spark, store, probe_rollups_from(valid, start, keep=True), start)
 
 
 def probe_aggregates_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -292,18 +249,17 @@ def probe_aggregates_upsert(spark: SparkSession, tables_dir: str, store: str | N
 
 
 def probe_rollup_backfill_into(spark: SparkSession, raw_probes: DataFrame, store: str, start=None) -> None:
-    """Recomputes every interval ending after ``start`` (default: the earliest valid reading) and replaces it."""
+    """Recomputes every interval ending after ``start`` (default: the earliest valid reading) and replaces it.
+
+    Stored intervals that have no reading any more disappear.
+    """
     valid = valid_readings(normalize_probes(raw_probes))
     if start is None:
         first = _min_seconds(valid, "ts")
         if first is None:
             return
         start = first - 1
-    _write_both(probe_rollups_from(valid, start, keep=True), store)
-
-
-def _progress_path(store: str) -> str:
-    return f"{store}/progress"
+    _update_both(spark, store, probe_rollups_from(valid, start, keep=True), start)
 
 
 def _first_unstored(valid: DataFrame, stored: DataFrame | None, last: int) -> int:
@@ -323,29 +279,36 @@ def _first_unstored(valid: DataFrame, stored: DataFrame | None, last: int) -> in
 def refresh_probe_rollups(spark: SparkSession, raw_probes: DataFrame, store: str, run_time=None) -> dict:
     """One scheduled run: store the intervals that end by ``run_time`` and are not stored yet.
 
-    The progress marker is the run time of the last completed run. Rows are
-    written before the marker, so a failed run is retried from the same
-    marker and rewrites the same partitions.
+    The progress marker is the run time of the last completed run; it changes in the same
+    commit as both tables, so a failed run leaves all three as they were.
     """
-    valid = valid_readings(normalize_probes(raw_probes))
+    valid, used = valid_readings(normalize_probes(raw_probes)), {}
     run_end = epoch_seconds(run_time) if run_time is not None else _max_seconds(valid, "ts")
-    if run_end is None:
-        return {"from": None, "to": None}
-    progress = partitioned.read_if_exists(spark, _progress_path(store), PROGRESS)
-    last = _max_seconds(progress, "run_end") if progress is not None else None
-    if last is not None and last >= run_end:
-        return {"from": last, "to": run_end}
-    if last is None:
-        first = _min_seconds(valid, "ts")
-        if first is None:
-            return {"from": None, "to": run_end}
-        start = first - 1
-    else:
-        start = min(last, _first_unstored(valid, read_probe_table(spark, probe_table_path(store, 10)), last))
-    _write_both(probe_rollups_from(valid, start, keep=True), store, end_limit=_ts(run_end), only_new=True)
-    marker = spark.range(1).select(_ts(run_end).alias("run_end"))
-    partitioned.append(marker, _progress_path(store))
-    return {"from": last, "to": run_end}
+    first = None if run_end is None else _min_seconds(valid, "ts")
+    kept = []
+
+    def change(version: versioned.Version):
+        last = version.marks.get(PROBE_RUN_END)
+        used.update({"from": last, "to": run_end})
+        if first is None or (last is not None and last >= run_end):
+            return None
+        tables = {minutes: versioned.read(spark, store, PROBE_TABLES[width], version) for minutes, width in WIDTHS.items()}
+        start = first - 1 if last is None else min(last, _first_unstored(valid, tables[10], last))
+        rows_by_width, writes = probe_rollups_from(valid, start, keep=True), []
+        kept.append(rows_by_width.pop("_legged"))
+        for minutes, rows in rows_by_width.items():
+            rows, key = rows.where(F.col("time_interval_end") <= _ts(run_end)), ["device_id", "time_interval_end"]
+            if tables[minutes] is not None:
+                rows = rows.join(tables[minutes].select(*key), key, "left_anti")
+            writes.append(versioned.Write(PROBE_TABLES[WIDTHS[minutes]], rows, "time_interval_end", adds=True))
+        return writes, {PROBE_RUN_END: run_end}
+
+    try:
+        versioned.update(spark, store, change)
+    finally:
+        for legged in kept:
+            legged.unpersist()
+    return used
 
 
 def probe_rollup_refresh(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:

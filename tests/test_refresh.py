@@ -49,7 +49,7 @@ def test_a_run_stopped_before_its_commit_changes_nothing(spark, scratch, monkeyp
     etl.refresh_hourly_target(spark, raw(spark, [r for r in WALK if r[1] <= 3600]), target)
     before = rows_of(etl.read_hourly_target(spark, target))
 
-    def stop(row, path):
+    def stop(*commit):
         raise RuntimeError("run stopped")
 
     monkeypatch.setattr(versioned, "_commit", stop)

@@ -19,7 +19,8 @@ def _silence() -> Column:
 
 def _in_parts(legged: DataFrame, max_silence: int) -> DataFrame:
     """Marks launches and numbers the flights within each probe's hour; 0 goes on from the hour before."""
-    in_hour = Window.partitionBy("device_id", "_hour").orderBy(*PROBE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    # A row equal to a launch row comes after it.
+    in_hour = Window.partitionBy("device_id", "_hour").orderBy(*PROBE_ORDER, F.desc("_launch")).rowsBetween(Window.unboundedPreceding, 0)
     return (legged.withColumns({"_hour": F.floor(F.unix_seconds("ts") / F.lit(HOUR)),
                                 "_launch": F.coalesce(_silence() > F.lit(max_silence), F.lit(True))})
             .withColumn("_part", F.sum(F.col("_launch").cast("int")).over(in_hour)))
@@ -56,3 +57,22 @@ def outages(legged: DataFrame, max_silence: int) -> DataFrame:
     return parted.where(~F.col("_launch") & (_silence() > 1)).join(launches, PART).select(
         "device_id", "launch_time", F.col("prev_ts").alias("lost_at"), F.col("ts").alias("regained_at"),
         (_silence() - 1).alias("missing_seconds"), F.col("leg_m").alias("bridged_distance"))
+
+
+def vertical_profile(legged: DataFrame, max_silence: int, layer: int) -> DataFrame:
+    """Mean measures of every flight per height layer of ``layer`` metres, apart for ascent and descent.
+
+    The burst, the earliest reading of a flight's greatest height, comes from the highest reading of
+    each part of the flight, so no task needs all readings of a probe.
+    """
+    parted = _in_parts(legged, max_silence)
+    highest = F.max(F.when(F.col("height").isNotNull(), F.struct("height", (-F.unix_seconds("ts")).alias("minus_ts"))))
+    numbered = _with_flight(parted.groupBy(*PART).agg(F.min("ts").alias("_first"), highest.alias("_highest")))
+    flight = Window.partitionBy("device_id", "_flight")
+    flights = numbered.select(*PART, F.min("_first").over(flight).alias("launch_time"), F.max("_highest").over(flight).alias("_burst"))
+    phase = F.when(F.unix_seconds("ts") <= -F.col("_burst.minus_ts"), "ascent").otherwise("descent")
+    base = (F.floor(F.col("height") / F.lit(layer)) * F.lit(layer)).cast("bigint")
+    return (parted.where("height is not null").join(flights, PART)
+            .groupBy("device_id", "launch_time", phase.alias("phase"), base.alias("layer_base"))
+            .agg(F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"),
+                 F.avg("air_pressure").alias("avg_pressure"), F.avg("wind_speed").alias("avg_wind_speed")))

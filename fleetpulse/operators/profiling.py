@@ -1,8 +1,11 @@
 """Profiles of the readings: descriptive statistics, column counts, devices, ties, recency."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.buckets import HOUR
 from fleetpulse.operators.normalize import READING_ORDER
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -112,3 +115,18 @@ def temperature_series(readings: DataFrame) -> DataFrame:
     return (readings
             .groupBy("device_id", "ts")
             .agg(F.avg(F.col("temperature").cast("double")).alias("temperature")))
+
+
+def start_of_hour(column: str = "ts"):
+    return F.timestamp_seconds(F.floor(F.unix_seconds(column) / F.lit(HOUR)) * F.lit(HOUR))
+
+
+def utc_day(column: str = "ts"):
+    return F.date_add(F.lit(datetime.date(1970, 1, 1)), F.floor(F.unix_seconds(column) / F.lit(86400)).cast("int"))
+
+
+def hour_tails(valid: DataFrame) -> DataFrame:
+    """Per device and hour, the last valid reading in order (ts, latitude, longitude, temperature)."""
+    fields = ["ts", "latitude", "longitude", "temperature"]
+    return (valid.groupBy("device_id", start_of_hour().alias("hour")).agg(F.max(F.struct(*fields)).alias("_last"))
+            .select("device_id", "hour", "_last.ts", "_last.temperature", "_last.latitude", "_last.longitude"))

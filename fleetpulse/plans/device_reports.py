@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.buckets import HOUR, MINUTE, TEN_MINUTES
-from fleetpulse.operators import fleet, movement, profiling, reshape, rollups, targets
+from fleetpulse.operators import fleet, movement, profiling, reshape, rollups, summaries, targets
 from fleetpulse.operators.normalize import (
     normalize_readings,
     quarantine_readings,
@@ -254,3 +254,8 @@ def hourly_aggregates_reconcile(spark: SparkSession, tables_dir: str) -> DataFra
     until = _valid(spark, tables_dir).where(F.col("ts") < mark + F.expr("interval 1 hour"))
     recomputed = rollups.hourly_rollup(movement.with_legs(until))
     return targets.reconcile(targets.latest_version_per_hour(stored), recomputed, mark)
+
+
+def fleet_temperature_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet's temperature distribution and active devices per day, from stored hourly summaries."""
+    return summaries.daily_distribution(partitioned.store(summaries.hourly_summaries(_valid(spark, tables_dir)), "hourly_summaries"))

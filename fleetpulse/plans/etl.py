@@ -75,22 +75,14 @@ def adopt_legacy_target(legacy: DataFrame, path: str) -> None:
     versioned.replace_from(rows, path, None, HOURLY_TABLE, "hour")
 
 
-def hour_tails(valid: DataFrame) -> DataFrame:
-    """Per device and hour, the last valid reading in order (ts, latitude, longitude, temperature)."""
-    fields = ["ts", "latitude", "longitude", "temperature"]
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(HOUR)) * F.lit(HOUR))
-    return (valid.groupBy("device_id", hour.alias("hour")).agg(F.max(F.struct(*fields)).alias("_last"))
-            .select("device_id", "hour", "_last.ts", "_last.temperature", "_last.latitude", "_last.longitude"))
-
-
-def device_hour_tails(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Each device's last valid reading of every hour, stored as a side table."""
-    valid = valid_readings(normalize_readings(read_device_readings(spark, tables_dir)))
-    return partitioned.store(hour_tails(valid), "device_hour_tails", path)
-
-
 def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: str,
                           lookback_hours: int = 0, backfill_start=None) -> dict:
+    """``refresh_target_from`` for readings in the raw layout."""
+    return refresh_target_from(spark, valid_readings(normalize_readings(raw_readings)), path, lookback_hours, backfill_start)
+
+
+def refresh_target_from(spark: SparkSession, valid: DataFrame, path: str,
+                        lookback_hours: int = 0, backfill_start=None) -> dict:
     """One incremental run of the hourly ETL into the target at ``path``.
 
     The cut is the backfill start if given, else the target's latest hour minus
@@ -100,7 +92,7 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     readings themselves so that late ones count, starts its first leg. Returns the mark and cut.
     If another run changes the target meanwhile, this one starts again from what that one left.
     """
-    valid, used = valid_readings(normalize_readings(raw_readings)), {}
+    used = {}
 
     def change(version: versioned.Version):
         stored = read_hourly_target(spark, path, version)
@@ -117,6 +109,16 @@ def refresh_hourly_target(spark: SparkSession, raw_readings: DataFrame, path: st
     return used
 
 
+def clean_up_target(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """Merges the small files of many refreshes and drops all versions but the latest ``keep``.
+
+    No kept version changes. Returns what other processes wrote and nobody needs any more (see
+    ``versioned.drop_old_versions``).
+    """
+    versioned.merge_runs(spark, path)
+    return versioned.drop_old_versions(spark, path, keep)
+
+
 def incremental_hourly_aggregates(spark: SparkSession, tables_dir: str, lookback_hours: int = 0,
                                   backfill_start=None, target_path: str | None = None) -> DataFrame:
     """The incremental hourly ETL: resume from the stored high-water mark and replace reprocessed hours.

@@ -277,6 +277,14 @@ QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY {_ORDER_W_DESC}) = 1"
 REPEATED_SECONDS_SQL = f"""WITH {_DEVICE_PARSED}
 SELECT device_id, ts, count(*) AS readings FROM valid GROUP BY device_id, ts HAVING count(*) > 1"""
 
+READINGS_ARCHIVE_SQL = f"""WITH {_DEVICE_PARSED}
+SELECT DISTINCT device_id, ts, temperature, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, CAST(ts AS DATE) AS day
+FROM valid"""
+
+DEVICE_HOUR_TAILS_SQL = f"""WITH {_DEVICE_PARSED}
+SELECT device_id, date_trunc('hour', ts) AS hour, ts, temperature, latitude, longitude FROM valid
+QUALIFY row_number() OVER (PARTITION BY device_id, date_trunc('hour', ts) ORDER BY {_ORDER_W_DESC}) = 1"""
+
 _TARGET = """
 target AS (
     SELECT id, device_id, timezone('UTC', hour) AS hour, max_temperature, data_points, distance
@@ -354,6 +362,25 @@ SELECT device_id, time, temperature, air_pressure, height, wind_speed, position,
                    lambda x: x IS NOT NULL) AS reasons
 FROM flags WHERE bad_json OR bad_number"""
 
+PROBE_VERTICAL_PROFILE_SQL = f"""WITH {_PROBE_PARSED},
+launches AS (
+    SELECT *, coalesce(sec - lag(sec) OVER (PARTITION BY device_id ORDER BY sec) > 1800, true) AS launch FROM valid_probes
+),
+flights AS (
+    SELECT *, sum(launch::INT) OVER (PARTITION BY device_id ORDER BY sec RANGE UNBOUNDED PRECEDING) AS flight FROM launches
+),
+bursts AS (
+    SELECT device_id, flight, min(ts) AS launch_time, max(height) AS top FROM flights GROUP BY ALL
+),
+burst_times AS (
+    SELECT device_id, flight, launch_time, min(ts) AS burst
+    FROM flights JOIN bursts USING (device_id, flight) WHERE height = top GROUP BY ALL
+)
+SELECT device_id, launch_time, CASE WHEN ts <= burst THEN 'ascent' ELSE 'descent' END AS phase,
+       CAST(floor(height / 500) * 500 AS BIGINT) AS layer_base, count(*) AS readings, avg(temperature) AS avg_temperature,
+       avg(air_pressure) AS avg_pressure, avg(wind_speed) AS avg_wind_speed
+FROM flights JOIN burst_times USING (device_id, flight) WHERE height IS NOT NULL GROUP BY ALL"""
+
 PROBE_LEG_DISTANCES_SQL = f"""WITH {_PROBE_PARSED}
 SELECT device_id, ts, leg AS distance FROM probe_legs"""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import movement, rollups
 from fleetpulse.operators.normalize import normalize_probes, normalize_readings, valid_readings
+from fleetpulse.operators.profiling import hour_tails
 from fleetpulse.plans import etl
 from fleetpulse.schemas import DEVICE_READINGS_RAW, PROBE_READINGS_RAW
 from fleetpulse.sources import versioned
@@ -98,7 +99,7 @@ def test_lookback_picks_up_late_rows(spark, scratch):
 
 
 def test_hour_tails_hold_each_hours_last_reading(spark):
-    tails = etl.hour_tails(valid_readings(normalize_readings(raw(spark, WALK)))).collect()
+    tails = hour_tails(valid_readings(normalize_readings(raw(spark, WALK)))).collect()
     at = lambda seconds: datetime.datetime(2024, 1, 1) + datetime.timedelta(seconds=seconds)
     assert sorted((r.device_id, r.hour, r.ts, r.temperature) for r in tails) == [
         ("a", at(0), at(3599), 30), ("a", at(3600), at(3601), None), ("a", at(10800), at(10800), 50), ("b", at(0), at(1800), 25)]

@@ -4,10 +4,11 @@ Offsets are seconds after 2024-01-01 00:00:00 UTC.
 """
 
 import datetime
+import random
 
 import pytest
 
-from fleetpulse.operators import fleet, flights, movement, profiling, reshape, rollups
+from fleetpulse.operators import fleet, flights, movement, profiling, reshape, rollups, summaries
 from fleetpulse.operators.normalize import normalize_probes, normalize_readings, quarantine_readings, valid_readings
 from fleetpulse.plans.probe_reports import probe_legs_with_seconds
 from fleetpulse.schemas import DEVICE_READINGS_RAW, PROBE_READINGS_RAW
@@ -100,3 +101,33 @@ def test_flights_and_outages(spark):
     lost = sorted(flights.outages(legged, 1800).collect(), key=lambda r: r.lost_at)
     assert [(r.launch_time, r.lost_at, r.regained_at, r.missing_seconds) for r in lost] == [
         (at(3598), at(3599), at(3603), 3), (at(5404), at(5404), at(5406), 1)]
+
+
+def test_vertical_profile_splits_at_the_earliest_highest_reading(spark):
+    """Equal greatest heights, a layer below zero, readings without a height and a second flight without any."""
+    heights = [(0, -3.2), (1, 10.0), (2, 10.0), (3, 600.0), (4, None), (5, 600.0), (6, 499.9), (7, -3.2), (4000, None)]
+    rows = [("p", BASE + s, float(s), 100.0, height, 1.0, None) for s, height in heights] * 2
+    legged = probe_legs_with_seconds(valid_readings(normalize_probes(spark.createDataFrame(rows, PROBE_READINGS_RAW))))
+    found = sorted((r.phase, r.layer_base, r.readings, r.avg_temperature) for r in flights.vertical_profile(legged, 1800, 500).collect())
+    assert found == [("ascent", -500, 2, 0.0), ("ascent", 0, 4, 1.5), ("ascent", 500, 2, 3.0),
+                     ("descent", -500, 2, 7.0), ("descent", 0, 2, 6.0), ("descent", 500, 2, 5.0)]
+
+
+def test_daily_temperatures_come_from_hourly_summaries(spark):
+    pick = random.Random(6)
+    rows = [(f"d{pick.randrange(30)}", pick.randrange(3 * 86400), pick.choice([None, *range(-20, 60)]), 0, 0) for _ in range(9000)]
+    rows = [(d, s, t if s < 2 * 86400 else None, la, lo) for d, s, t, la, lo in rows]
+    stored = summaries.hourly_summaries(readings(spark, rows))
+    for row in summaries.daily_distribution(stored).collect():
+        day = (row.day - datetime.date(2024, 1, 1)).days
+        seen = sorted(t for _, s, t, _, _ in rows if s // 86400 == day and t is not None)
+        assert row.devices == len({d for d, s, *_ in rows if s // 86400 == day}) and row.data_points == len(seen)
+        if not seen:
+            assert (row.min_temperature, row.p50, row.avg_temperature) == (None, None, None)
+            continue
+        assert (row.min_temperature, row.max_temperature) == (seen[0], seen[-1])
+        assert row.avg_temperature == pytest.approx(sum(seen) / len(seen))
+        for share, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [rank for rank, t in enumerate(seen) if t == value]
+            target = (len(seen) - 1) * share
+            assert ranks and max(ranks[0] - target, target - ranks[-1], 0) <= 0.02 * len(seen)

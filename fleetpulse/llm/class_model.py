@@ -2,9 +2,10 @@
 
 Exchange clustering puts words into classes so that a class predicts the next one well. A
 word's probability is that of its class after the one before, times its share of its class.
-Every word seen often enough is clustered by itself and rarer ones by their endings, so every
-word, seen or not, has a class. Counts cover all training texts. Counts of the most frequent words
-are sent to all executors; rarer ones, most of the vocabulary, are joined.
+The most frequent words are clustered by themselves and rarer ones by their endings, so every
+word, seen or not, has a class. Counts cover every word of all training texts, however many there
+are. Counts of the most frequent words, a fixed number, are sent to all executors; those of all
+others, most of the vocabulary, are joined.
 
 Pairs of neighbours are stored once, dealt out by word. In each round the most frequent words
 and the endings move one at a time, against all classes; then the other words move at once,
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.batches import id_and_text, text_bytes
+from fleetpulse.llm.batches import SLICE, id_and_text, text_bytes
 from fleetpulse.llm.language import held_out
 from fleetpulse.session import new_work_folder
 
@@ -34,8 +35,8 @@ from fleetpulse.session import new_work_folder
 END = b"\n"
 #: Words whose counts every executor knows, and the longest of them.
 SHARED_WORDS, LONGEST_SHARED = 200_000, 64
-#: Words seen this often are clustered by themselves.
-LEAST_SEEN = 20
+#: Words seen this often are clustered by themselves, the most frequent ones if there are more than fit in memory.
+LEAST_SEEN, MOST_CLUSTERED = 20, 100_000
 #: Units that move one at a time: the most frequent words, and groups of endings of this many bytes for rarer words.
 CLUSTERED_WORDS, ENDING_GROUPS, ENDING = 512, 256, 3
 #: Rounds in which all other clustered words move, and how many are weighed at once.
@@ -44,9 +45,9 @@ CLASSES, SWEEPS = 32, 10
 #: Weight of a class's overall share in its probability after another one.
 SMOOTHING = 10.0
 #: Distinct words that a task counts before it hands the counts on.
-COUNTED_AT_ONCE = 300_000
+COUNTED_AT_ONCE = 200_000
 #: Tokens whose pairs a task counts before it hands the counts on.
-PAIRED_AT_ONCE = 4_000_000
+PAIRED_AT_ONCE = 2_000_000
 PAIRS = "part int, packs array<struct<mirrored:boolean,pairs:binary,n:binary>>"
 
 #: The last of them is the end; the units of all other clustered words follow.
@@ -103,7 +104,7 @@ def clustered_words(word_counts: DataFrame) -> list[bytes]:
     """All words with a unit of their own, most frequent first; ``CLUSTERED_WORDS`` have one however rare they are."""
     short = F.when(F.length("word") > LONGEST_SHARED, F.unhex(F.sha2("word", 256))).otherwise(F.col("word"))
     words = word_counts.where(F.col("word") != F.lit(bytearray(END))).select(short.alias("word"), "n")
-    found = (words.where(F.col("n") >= LEAST_SEEN), words.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS))
+    found = (words.where(F.col("n") >= LEAST_SEEN).orderBy(F.desc("n"), "word").limit(MOST_CLUSTERED), words.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS))
     return max((frame.toArrow() for frame in found), key=len).sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
@@ -390,7 +391,6 @@ SCORED = "row long, doc_id {id}, n_tokens long, n_known long, log_counts double,
 def _score(docs: DataFrame, model: Model, end_count: int, schema: str) -> DataFrame:
     """What each text's shared words give, and its other words with their numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -399,23 +399,25 @@ def _score(docs: DataFrame, model: Model, end_count: int, schema: str) -> DataFr
         number[END] = len(number)
         logs = np.log10(np.append(model.counts, end_count) + 1.0)
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            rows = []
-            for text in text_bytes(batch["text"]):
+        for part in (batch.slice(start, SLICE) for batch in batches for start in range(0, batch.num_rows, SLICE)):
+            rows, rare, times, ends = [], [], [], [0]
+            for text in text_bytes(part["text"]):
                 words = tokens(text)
                 of = model.classes[[units[word] for word in words]]
                 steps = model.steps[np.append(of[-1:], of[:-1]), of].sum()  # a text starts after an end
-                known = [number.get(word, -1) for word in words]
-                at = np.array(known)
-                rare = Counter(word for word, place in zip(words, known) if place < 0) if at.min() < 0 else {}
+                at = np.array([number.get(word, -1) for word in words])
+                if at.min() < 0:
+                    others = Counter(words[place] for place in np.flatnonzero(at < 0))
+                    rare += others
+                    times += others.values()
+                ends.append(len(rare))
                 at = at[at >= 0]
-                seen = len(at) if end_count else 0
-                rows.append((row, len(words), seen, logs[at].sum(), steps, [{"word": word, "n": n} for word, n in rare.items()]))
+                rows.append((row, len(words), len(at) if end_count else 0, logs[at].sum(), steps))
                 row += 1
-            columns = list(zip(*rows)) if rows else [()] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), kind)
-            row_ids, *others = (pa.array(column, of_kind) for column, of_kind in zip(columns, kinds))
-            yield pa.RecordBatch.from_arrays([row_ids, batch["doc_id"], *others],
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            row_ids, *others = (pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))
+            words = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int32())], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([row_ids, part["doc_id"], *others, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
                                              ["row", "doc_id", "n_tokens", "n_known", "log_counts", "log_classes", "rare"])
 
     return docs.mapInArrow(score, schema)

@@ -44,6 +44,38 @@ def test_base_counts_equal_a_plain_count_and_classes_do_better(spark, monkeypatc
         assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.1 * sum(r.n_tokens for r in held)
 
 
+def test_score_equals_a_plain_formula(spark):
+    """With the classes given: each class by the one before it, each word by its share of its class."""
+    docs = [(key, text) for key, text in texts() if key is not None]
+    frame = spark.createDataFrame([(*row, 0) for row in docs], SCHEMA)
+    out = lambda key: zlib.crc32(str(key).encode()) % 7 == 2
+    training = frame.where(frame.doc_id.isin([key for key, _ in docs if not out(key)]))
+    model = class_model.train(training, count_words(training), f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/pairs")
+    units, split = Units(model.clustered), lambda text: tokens(text and text.encode())
+    of = lambda word: int(model.classes[units[word]])
+    seen = Counter(word for key, text in docs if not out(key) for word in split(text))
+    steps = Counter((of(a), of(b)) for key, text in docs if not out(key) for a, b in pairwise([END, *split(text)]))
+    before, inside = Counter(), Counter()
+    for (a, b), n in steps.items():
+        before[a] += n
+        inside[b] += n
+    kinds, total = Counter(map(of, seen)), sum(seen.values())
+
+    def log_probability(a, b):
+        a, word_class = of(a), of(b)
+        share = (inside[word_class] + 1) / (total + class_model.CLASSES)
+        follows = (steps[a, word_class] + class_model.SMOOTHING * share) / (before[a] + class_model.SMOOTHING)
+        return math.log10(follows * (seen[b] + 1) / (inside[word_class] + kinds[word_class] + 1))
+
+    want = {}
+    for key, text in docs:
+        want.setdefault(key, []).append(round(sum(log_probability(a, b) for a, b in pairwise([END, *split(text)])), 6))
+    got = {}
+    for row in score_documents(frame).collect():
+        got.setdefault(row.doc_id, []).append(round(row.score, 6))
+    assert {key: sorted(scores) for key, scores in got.items()} == {key: sorted(scores) for key, scores in want.items()}
+
+
 def test_clustering_finds_the_best_classes():
     pick = np.random.default_rng(1)
     pairs = pick.integers(0, 3, (7, 7)).astype(float)

@@ -27,9 +27,9 @@ LAST_SECOND = (2**63 - 1) // 1_000_000
 
 # The canonical position text, {"latitude": "<decimal>", "longitude": "<decimal>"}. Text
 # of exactly this shape is one JSON object with two valid coordinates, so it can
-# skip the full checks.
+# skip the full checks. Up to 15 digits before the point make no infinite number.
 CANONICAL_POSITION_PATTERN = (
-    r'^[{]"latitude": "-?[0-9]+([.][0-9]+)?", "longitude": "-?[0-9]+([.][0-9]+)?"[}]\z'
+    r'^[{]"latitude": "-?[0-9]{1,15}([.][0-9]+)?", "longitude": "-?[0-9]{1,15}([.][0-9]+)?"[}]\z'
 )
 
 

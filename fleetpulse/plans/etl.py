@@ -17,13 +17,15 @@ from fleetpulse.functions.buckets import HOUR, TEN_MINUTES
 from fleetpulse.operators import movement, rollups, targets
 from fleetpulse.operators.normalize import (
     PROBE_ORDER,
+    READING_ORDER,
     normalize_probes,
     normalize_readings,
     split_probes,
     split_readings,
     valid_readings,
 )
-from fleetpulse.schemas import HOURLY_AGGREGATES_COLUMNS, PROBE_ROLLUP_COLUMNS
+from fleetpulse.operators.profiling import last_reading
+from fleetpulse.schemas import DEVICE_READINGS_RAW, HOURLY_AGGREGATES_COLUMNS, PROBE_ROLLUP_COLUMNS
 from fleetpulse.session import new_work_folder
 from fleetpulse.sources import jdbc, partitioned, raw_layout, versioned
 from fleetpulse.sources.tables import read_aggregated_data, read_device_readings, read_probe_readings
@@ -373,3 +375,19 @@ def read_readings_jdbc(spark: SparkSession, url: str, table: str, partitions: in
     else:
         raw = jdbc.read_by_text_time_ranges(spark, url, table, "time", bounds[0], bounds[1] + 1, partitions)
     return normalize_readings(raw.select("device_id", F.col("temperature").cast("int"), "location", "time"))
+
+
+def read_new_readings_jdbc(spark: SparkSession, url: str, table: str, since=None, partitions: int | None = None) -> DataFrame:
+    """Typed readings from ``since`` on, plus each such device's last one before as a row with ``is_seed``.
+
+    Legs over the result equal those over all readings from ``since`` on. The database selects the
+    rows; without ``since`` all are read.
+    """
+    if since is None:
+        return valid_readings(read_readings_jdbc(spark, url, table, partitions)).withColumn("is_seed", F.lit(False))
+    columns, start = [field.name for field in DEVICE_READINGS_RAW.fields], epoch_seconds(since)
+    raw = jdbc.read_since(spark, url, table, columns, "device_id", "time", start, partitions or spark.sparkContext.defaultParallelism)
+    new, before = (valid_readings(normalize_readings(rows.withColumn("temperature", F.col("temperature").cast("int")))) for rows in raw)
+    new = new.where(F.col("ts") >= _ts(start))
+    seeds = last_reading(before, READING_ORDER).join(new.select("device_id").distinct(), "device_id", "left_semi")
+    return new.withColumn("is_seed", F.lit(False)).unionByName(seeds.select(*new.columns, F.lit(True).alias("is_seed")))

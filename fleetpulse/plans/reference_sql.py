@@ -300,6 +300,15 @@ SELECT max(hour) AS last_hour, strftime(max(hour), '%Y-%m-%d %H:%M:%S') AS last_
 AGGREGATED_DATA_DEDUP_SQL = f"""WITH {_TARGET}
 SELECT id, device_id, hour, max_temperature, data_points, distance FROM dedup"""
 
+NEW_READINGS_SQL = f"""WITH {_DEVICE_PARSED}, mark AS (SELECT epoch(max(hour)) AS since FROM aggregated_data),
+fresh AS (SELECT * FROM valid, mark WHERE sec >= coalesce(since, 0)),
+seeds AS (
+    SELECT * FROM valid, mark WHERE sec < since AND device_id IN (SELECT device_id FROM fresh)
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY {_ORDER_W_DESC}) = 1
+)
+SELECT device_id, ts, temperature, latitude, longitude, false AS is_seed FROM fresh
+UNION ALL SELECT device_id, ts, temperature, latitude, longitude, true FROM seeds"""
+
 HOURLY_AGGREGATES_RECONCILE_SQL = f"""WITH {_DEVICE_PARSED}, {_legs('great_circle')}, {_TARGET},
 recomputed AS (
     SELECT device_id, make_timestamp((sec // 3600) * 3600 * 1000000) AS hour,

@@ -4,6 +4,7 @@ Rows are made up for the tests; offsets are seconds after 2024-01-01 00:00:00 UT
 """
 
 import datetime
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from fleetpulse.operators.normalize import normalize_probes, normalize_readings,
 from fleetpulse.operators.profiling import hour_tails
 from fleetpulse.plans import etl
 from fleetpulse.schemas import DEVICE_READINGS_RAW, PROBE_READINGS_RAW
-from fleetpulse.sources import versioned
+from fleetpulse.sources import jdbc, versioned
 
 BASE = 1704067200
 WALK = [("a", 3598, 10, 0, 0), ("a", 3599, 30, 0, 1), ("a", 3600, 20, 0, 2), ("a", 3601, None, 0, 2),
@@ -170,3 +171,20 @@ def test_refresh_fills_a_silence_that_crosses_a_run(spark, scratch):
         seen = probes_raw(spark, [o for o in offsets if o <= run])
         etl.refresh_probe_rollups(spark, seen, store, BASE + run)
     assert store_rows(spark, store) == batch_probe_rows(spark, probes_raw(spark, offsets), BASE + 9600)
+
+
+def test_only_new_rows_and_last_earlier_ones_leave_the_database(spark):
+    """Padded times, a device that differs by a trailing space, one that is silent since, and broken texts."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    rows = [(device, 20, '{"latitude": "1", "longitude": "2"}', time) for device, time in [
+        ("a", "1704067000"), ("a", " 1704067100\t"), ("a", "1704067100"), ("a", "1704067200"), ("a", "\n1704067300 "),
+        ("a ", "1704060000"), ("a ", "0001704067250"), ("silent", "1704067100"), ("new", "1704067400"), ("new", "n/a"), ("new", None),
+        (None, "1704067500")]]
+    etl.load_raw_readings_jdbc(spark.createDataFrame(rows, DEVICE_READINGS_RAW), url, "log")
+    columns = [field.name for field in DEVICE_READINGS_RAW.fields]
+    new, before = jdbc.read_since(spark, url, "log", columns, "device_id", "time", BASE, 3)
+    assert new.count() == 5 and sorted((r.device_id, r.time.strip()) for r in before.collect() if r.time != "n/a") == [
+        ("a", "1704067100"), ("a", "1704067100"), ("a ", "1704060000")]
+    found = [(r.device_id, int(r.ts.timestamp()) - BASE, r.is_seed) for r in etl.read_new_readings_jdbc(spark, url, "log", BASE).collect()]
+    assert sorted(found) == [("a", -100, True), ("a", 0, False), ("a", 100, False), ("a ", -7200, True), ("a ", 50, False), ("new", 200, False)]
+    assert etl.read_new_readings_jdbc(spark, url, "log").count() == 9

@@ -46,6 +46,12 @@ def test_coordinates_and_repeated_keys(spark):
         assert quarantine_readings(one_time(spark, "1", location)).first().reasons == ["bad_number"]
 
 
+def test_an_endless_coordinate_is_quarantined(spark):
+    location = f'{{"latitude": "{"9" * 400}", "longitude": "2"}}'
+    assert normalize_readings(one_time(spark, "1", location)).first().latitude is None
+    assert quarantine_readings(one_time(spark, "1", location)).first().reasons == ["bad_number"]
+
+
 def test_strict_mode_fails_whatever_is_read(spark):
     with pytest.raises(Exception, match="malformed device reading"):
         normalize_readings(one_time(spark, "x"), strict=True).count()

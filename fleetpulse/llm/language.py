@@ -31,6 +31,7 @@ FEATURES = 1 << 17
 EPOCHS, BATCH, RATE = 3, 64, 0.5
 #: Bytes scored at a time.
 PIECE = 400_000
+LONGEST_RUN = PIECE // 2
 
 SPACE = 32
 #: Everything in ASCII but letters separates words.
@@ -203,10 +204,15 @@ def shares(model: Model, texts: list[list[bytes]]) -> np.ndarray:
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]]]]:
-    """Whole texts in groups of about ``PIECE`` bytes; longer ones are spread over several groups."""
+    """Whole texts in groups of about ``PIECE`` bytes; longer ones are spread over several groups.
+
+    A run of letters too long for a group counts as several words.
+    """
     rows, texts, size = [], [], 0
     for row, text in enumerate(text_bytes(batch["text"])):
         words = letters(text)
+        if len(text or b"") > LONGEST_RUN:
+            words = [word[at:at + LONGEST_RUN] for word in words for at in range(0, len(word), LONGEST_RUN)]
         start = 0
         for at, word in enumerate(words):
             if size + len(word) + 1 > PIECE:
@@ -214,7 +220,7 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]
                 texts.append(words[start:at])
                 yield rows, texts
                 rows, texts, size, start = [], [], 0, at
-            size += min(len(word), PIECE // 2) + 1
+            size += len(word) + 1
         rows.append(row)
         texts.append(words[start:])
     yield rows, texts
@@ -234,7 +240,7 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
             total = np.zeros((batch.num_rows, max(1, len(model.languages))))
             for rows, texts in _pieces(batch):
                 if model.languages:
-                    np.add.at(total, rows, shares(model, [[word[:PIECE // 2] for word in text] for text in texts]))
+                    np.add.at(total, rows, shares(model, texts))
             words = total.sum(axis=1)
             best = total.argmax(axis=1)
             names = [model.languages[k] if n else UNDETERMINED for k, n in zip(best, words > 0)]

@@ -12,10 +12,10 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_root, new_work_folder
+from fleetpulse.session import new_work_folder
 
 
 @dataclass(frozen=True)
@@ -169,20 +169,27 @@ def redact_secrets(docs: DataFrame, ledger_folder: str | None = None, text_col:
                    mark: str = "[secret]") -> DataFrame:
     """Replaces every secret in ``docs`` by ``mark``; texts without secrets and all other columns stay.
 
-    The ledger tells which texts hold secrets, so only those are rewritten.
+    All spans that a scan reports are blanked whole; those that overlap or touch get one mark. The
+    ledger tells which texts hold secrets, so only those are rewritten.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     texts = docs.select(blob_address(F.col(text_col)).alias("blob"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ledger = BlobLedger(spark, ledger_folder or new_work_folder(spark, "secret-ledger"))
     ledger.update(texts, KINDS)
-    marked = ledger.findings(KINDS).select(F.col("blob").alias("_blob"), F.lit(True).alias("_marked")).distinct()
-    text = F.col(text_col)
-    # Private keys go first: a mark set within one would hide where it starts or ends.
-    for kind in sorted(KINDS, key=lambda kind: kind.name != "private_key"):
-        # A value that is long enough ends the pattern of assignments.
-        pattern = kind.pattern.removesuffix("+)") + f"{{{kind.least},}})" if kind.group else kind.pattern
-        text = F.regexp_replace(text, pattern, mark)
-    rewritten = F.when(F.col("_marked"), text).otherwise(F.col(text_col)).alias(text_col)
-    joined = docs.withColumn("_key", blob_address(F.col(text_col))).join(marked, F.col("_key") == F.col("_blob"), "left")
-    return joined.select(*(rewritten if name == text_col else F.col(name) for name in docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), blob_address(F.col(text_col)).alias("blob"))
+    joined = rows.join(_kept_parts(ledger.findings(KINDS)), "blob", "left")
+    text = F.col("row").getField(text_col)
+    part = lambda place: F.substr(text, (place.start + 1).cast("int"), (F.coalesce(place.end, F.char_length(text)) - place.start).cast("int"))
+    rewritten = F.when(F.col("kept").isNull(), text).otherwise(F.array_join(F.transform("kept", part), mark)).alias(text_col)
+    return joined.select(*(rewritten if name == text_col else F.col("row").getField(name).alias(name) for name in docs.columns))
+
+
+def _kept_parts(findings: DataFrame) -> DataFrame:
+    """Per blob with a secret, what lies before, between and after its secrets; the last part has no end."""
+    in_order = Window.partitionBy("blob").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # A part ends where a span starts beyond all spans before it, and the next starts where those reach.
+    gaps = (findings.select("blob", "start", "end", reach.alias("reach")).where("reach is null or start > reach")
+            .select("blob", F.coalesce("reach", F.lit(0)).alias("start"), F.col("start").alias("end")))
+    rest = findings.groupBy("blob").agg(F.max("end").alias("start")).withColumn("end", F.lit(None).cast("long"))
+    return gaps.unionByName(rest).groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("kept"))

@@ -2,8 +2,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from fleetpulse.llm.language import CHAIN, document_languages, fit, forward_backward, letters, shares
+from fleetpulse.llm.language import (CHAIN, LONGEST_RUN, _pieces, document_languages, fit, forward_backward, letters, predict,
+                                     shares)
 
 SCHEMA = "doc_id long, text string, lang string, score int"
 SYLLABLES = {"aa": ["ba", "lo", "mi", "sha"], "bb": ["üb", "sch", "ein", "kt"], "cc": ["ció", "que", "ña", "los"]}
@@ -59,6 +61,20 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert 30 < len(held) < 90 and sum(by_id[n].lang_pred == rows[n][2] for n in held) >= 0.95 * len(held)
 
 
+def test_an_endless_run_of_letters_is_scored_to_its_end(spark):
+    """Made-up text without spaces: its first part is of one language, its much longer rest of another."""
+    pick = random.Random(3)
+    model = fit([(language, made_up(pick, language).encode()) for language in SYLLABLES for _ in range(60)])
+    run = lambda language, count: (made_up(pick, language, 200).replace(" ", "") * count)
+    first, second = sorted(SYLLABLES)[:2]
+    text = run(first, 1)
+    text = text * (LONGEST_RUN // len(text)) + run(second, 1) * 3 * (LONGEST_RUN // len(text))
+    batch = pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
+    pieces = [word for _, texts in _pieces(batch) for words in texts for word in words]
+    assert b"".join(pieces) == text.lower().encode() and max(map(len, pieces)) <= LONGEST_RUN
+    assert predict(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first().lang_pred == second
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some words", None, 0)], SCHEMA)
     assert [r.lang_pred for r in document_languages(docs).collect()] == ["und"]

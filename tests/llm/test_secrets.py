@@ -65,11 +65,26 @@ def test_private_keys_are_redacted_whole(spark):
             whole.replace("RSA ", "PGP ").replace("KEY-", "KEY BLOCK-"), begin + "\n" + line() * 3000 + "\n" + end]
     docs = [(n, f"before token: {key}\nand after, -----", 1) for n, key in enumerate(keys)]
     frame = spark.createDataFrame(docs, SCHEMA)
-    assert {r.text for r in redact_secrets(frame).collect()} == {"before token: [secret]\nand after, -----"}
+    assert {r.text for r in redact_secrets(frame).collect()} == {"before [secret]\nand after, -----"}
     spans = {r.doc_id: r.spans.split(",") for r in secret_report(frame).collect()}
     assert all(f"private_key:14:{14 + len(key)}" in spans[n] for n, key in enumerate(keys))
 
 
+def test_no_character_of_any_span_survives(spark):
+    """Made-up credentials that overlap, touch and repeat; the columns have names that the scan uses itself."""
+    docs = [(n, text, n) for n, text in enumerate(texts() + ["secret://admin:hunter2@vault", "a token=abcdef"])]
+    schema = "blob long, text string, kept int, row int, _key int"
+    frame = spark.createDataFrame([(n, text, k, 7, 8) for n, text, k in docs], schema)
+    spans = {r.doc_id: r.spans for r in find_secrets(frame, id_col="blob").collect()}
+    got = {row.blob: row for row in redact_secrets(frame).collect()}
+    assert len(got) == len(docs) and got[len(docs) - 2].text == "[secret]vault"
+    for n, text, k in docs:
+        hidden = {at for span in spans[n] for at in range(span.start, span.end)}
+        want = "".join("\0" if at in hidden else letter for at, letter in enumerate(text or ""))
+        assert got[n].text == (text if text is None else re.sub("\0+", "[secret]", want))
+        assert tuple(got[n])[2:] == (k, 7, 8)
+
+
 def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path):
     folder = str(tmp_path / "ledger")
     first = spark.createDataFrame([(1, "token=abcdef", 1), (2, "token=abcdef", 1), (3, "plain", 1)], SCHEMA)

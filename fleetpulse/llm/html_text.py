@@ -1,8 +1,8 @@
 """Main text of web pages, with the place of the article agreed on per host.
 
-Pages of one site share a template. Every page votes for the container that looks most like
-its article, written as a path of tags and classes without digits. The paths that win a
-share of their host's votes are then used to extract all pages of that host again, so a page
+Pages of one site share a template. Every page votes for the containers that look like its
+article, each known by its path of tags and classes without digits. The paths that a share of
+their host's pages vote for are then used to extract all pages of that host again, so a page
 whose own guess is off follows its siblings.
 """
 
@@ -10,16 +10,23 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Paths with at least this share of a host's votes are used for its pages.
+from fleetpulse.session import new_work_folder
+
+#: Paths that at least this share of a host's pages vote for are used for its pages.
 WINNING_SHARE = 0.1
+#: A container beside the article's largest one belongs to the article with this share of its unlinked text.
+PART_SHARE = 0.2
+#: So does one with the same parent and a paragraph of this many characters, at most a quarter of it links.
+PROSE = 80
 
 #: Elements whose content is never text of the page.
 SKIPPED = {"script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "textarea", "title", "head"}
@@ -75,15 +82,25 @@ class Mark:
 
 @dataclass(eq=False)
 class Element:
-    """``mark`` is the nearest mark on or around it; ``hidden`` elements are noise whatever they hold."""
+    """``mark`` is the nearest mark on or around it; ``hidden`` elements are noise whatever they hold.
+
+    ``path`` is a digest of the tags and classes down to here, so deep nesting costs no more.
+    """
 
     tag: str
-    path: str
+    path: int
     parent: Element | None
     noise: bool
     hidden: bool = False
     mark: Mark | None = None
 
+    def __post_init__(self):
+        around = self.parent
+        #: The nearest element, itself included, that isn't just a part of the text around it.
+        self.container: Element = self if not around or (self.tag in BLOCKS and self.tag not in LEAVES) else around.container
+        #: The outermost ``article`` or ``main`` here.
+        self.article: Element | None = (around and around.article) or (self if self.tag in ("article", "main") else None)
+
 
 @dataclass
 class Block:
@@ -96,6 +113,16 @@ class Block:
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
+    def unlinked(self) -> int:
+        return sum(map(len, self.parts)) - self.linked
+
+    def heading(self) -> bool:
+        """Whether this is a main heading, which an inline element may surround or fill."""
+        element = self.owner
+        while element.parent and element.tag not in BLOCKS:
+            element = element.parent
+        return element.tag == "h1"
+
 
 def _open(tag: str, attributes: str, parent: Element, at: int, wrappers: set[int]) -> Element:
     """The element of a start tag; its path names tags and classes without digits."""
@@ -111,13 +138,14 @@ def _open(tag: str, attributes: str, parent: Element, at: int, wrappers: set[int
                 found = NOISE_WORDS.intersection(word.lower() for word in WORDS.findall(value))
                 marked, comments = marked or bool(found), comments or not found.isdisjoint(COMMENT_WORDS)
     if tag == "header":
-        hidden = hidden or not _inside(parent, ("article", "main"))
+        hidden = hidden or not parent.article
     marked = marked and at not in wrappers
     mark = Mark(at, parent.mark, comments) if marked else parent.mark
     if mark and not hidden:
         mark.titled |= tag in ("h1", "main")
         mark.article |= tag == "article"
-    return Element(tag, f"{parent.path}/{name}", parent, parent.noise or hidden or marked, hidden, mark)
+    path = xxhash.xxh64_intdigest(name.encode("utf-8", "replace"), parent.path) >> 1
+    return Element(tag, path, parent, parent.noise or hidden or marked, hidden, mark)
 
 
 def _wrappers(marks: list[Mark], unlinked: int) -> set[int]:
@@ -134,14 +162,6 @@ def _wrappers(marks: list[Mark], unlinked: int) -> set[int]:
     return found
 
 
-def _inside(element: Element | None, tags: tuple[str, ...]) -> bool:
-    while element:
-        if element.tag in tags:
-            return True
-        element = element.parent
-    return False
-
-
 def read_blocks(page: str) -> list[Block]:
     """The blocks of text outside scripts, menus, adverts and the like, in page order.
 
@@ -153,9 +173,10 @@ def read_blocks(page: str) -> list[Block]:
 
 def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
     """The blocks outside noise, and where further elements start that wrap the article."""
-    top = Element("html", "", None, False)
+    top = Element("html", 0, None, False)
     stack, blocks, block, links = [top], [], Block(top), 0
     at, size, marks, unlinked = 0, len(page), [], 0
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal block
@@ -163,6 +184,10 @@ def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
             blocks.append(block)
         block = Block(stack[-1])
 
+    def close(start: int, end: int | None = None) -> None:
+        opened.subtract(element.tag for element in stack[start:end])
+        del stack[start:end]
+
     while at < size:
         tag = MARKUP.search(page, at)
         text = page[at:tag.start() if tag else size]
@@ -183,16 +208,16 @@ def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
         if name == "br":
             block.parts.append(" ")
         elif tag[1]:
-            if name == "p" and not any(element.tag == "p" for element in stack):
+            if name == "p" and not opened["p"]:
                 end_block()
                 continue
-            found = next((n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == name), 0)
+            found = opened[name] and next(n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == name)
             if found:
                 if name in BLOCKS or stack[-1].noise:
-                    del stack[found:]
+                    close(found)
                     end_block()
                 else:
-                    del stack[found]
+                    close(found, found + 1)
                 links -= name == "a"
         elif name in SKIPPED and name != "head":
             if name in RAW and not tag[3].endswith("/"):
@@ -201,9 +226,9 @@ def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
         elif name not in VOID and name not in ("html", "head"):
             ended = {"p"} if name in BLOCKS else IMPLIED_ENDS.get(name, ())
             ended = {*ended, *IMPLIED_ENDS.get(name, ())}
-            for number in range(len(stack) - 1, 0, -1):
+            for number in range(len(stack) - 1, 0, -1) if any(opened[tag] for tag in ended) else ():
                 if stack[number].tag in ended:
-                    del stack[number:]
+                    close(number)
                     break
                 if stack[number].tag in SCOPES:
                     break
@@ -212,6 +237,7 @@ def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
                 marks.append(element.mark)
             if not tag[3].endswith("/"):
                 stack.append(element)
+                opened[name] += 1
                 links += name == "a"
             if name in BLOCKS or element.noise != stack[-1].noise or element.noise:
                 end_block()
@@ -221,55 +247,74 @@ def _read(page: str, wrappers: set[int]) -> tuple[list[Block], set[int]]:
     return blocks, _wrappers(marks, unlinked)
 
 
-def _container(element: Element) -> Element:
-    while element.parent and (element.tag in LEAVES or element.tag not in BLOCKS):
-        element = element.parent
-    return element
-
-
-def best_path(blocks: list[Block]) -> str | None:
-    """The path of the container that looks most like the article.
+def article_paths(blocks: list[Block]) -> list[int]:
+    """The paths of the containers that look like the article, the likeliest first.
 
     Text outside links counts for its container, and less for each container around that.
-    Inside an ``article`` or ``main`` element, the whole element is taken.
+    Inside an ``article`` or ``main`` element, the whole element is taken. An article may go on
+    in further containers: those with much text, and those beside the first with a paragraph.
     """
-    scores: dict[str, float] = defaultdict(float)
-    holders: dict[str, Element] = {}
+    scores: dict[int, float] = defaultdict(float)
+    holders: dict[int, Element] = {}
     for block in blocks:
-        weight = sum(map(len, block.parts)) - block.linked
-        element = _container(block.owner)
+        weight = block.unlinked()
+        element = block.owner.container
         while element and weight >= 1:
             scores[element.path] += weight
             holders.setdefault(element.path, element)
             weight *= 0.6
-            element = _container(element.parent) if element.parent else None
+            element = element.parent and element.parent.container
     if not scores:
-        return None
+        return []
     best = holders[max(scores, key=lambda path: (scores[path], path))]
-    element = best
-    while element:
-        if element.tag in ("article", "main"):
-            best = element
-        element = element.parent
-    return best.path
-
-
-def text_at(blocks: list[Block], paths: list[str]) -> str:
-    """The text under the page's own best path if the host agrees with it, else under the host's first path found."""
-    own = best_path(blocks)
-    for path in ([own] if own in paths or not paths else [*paths, own]):
-        found = [text for block in blocks if _under(block.owner, path) and (text := block.text())]
-        if found:
-            return "\n".join(found)
+    best = best.article or best
+    inside = _under(blocks, {best.path})
+    most = sum(block.unlinked() for block, own in zip(blocks, inside) if own)
+    texts: Counter[int] = Counter()
+    prose = set()
+    for block, own in zip(blocks, inside):
+        holder = block.owner.container
+        if not own and holder.parent:
+            texts[holder.path] += block.unlinked()
+            if holder.parent is best.parent and block.unlinked() >= PROSE and block.linked <= block.unlinked() / 3:
+                prose.add(holder.path)
+    around, parent = set(), best.parent
+    while parent:
+        around.add(parent.path)
+        parent = parent.parent
+    return [best.path, *(path for path, size in texts.items() if path not in around and (path in prose or size >= PART_SHARE * most))]
+
+
+def text_at(blocks: list[Block], paths: list[int]) -> str:
+    """The text from the article's title to its end.
+
+    The article is where the page and its host agree that it is, else where the host's first path
+    found leads, else where the page alone has it. What stands between its parts belongs to it,
+    and so does the nearest main heading before it, if it has none itself.
+    """
+    own = article_paths(blocks)
+    agreed = set(own) & set(paths)
+    for chosen in ([agreed] if agreed else [*({path} for path in paths), set(own)]):
+        places = [n for n, (block, found) in enumerate(zip(blocks, _under(blocks, chosen))) if found and block.text()]
+        if places:
+            first, last = places[0], places[-1] + 1
+            if not any(block.heading() for block in blocks[first:last]):
+                first = next((n for n in range(first - 1, -1, -1) if blocks[n].heading()), first)
+            return "\n".join(text for block in blocks[first:last] if (text := block.text()))
     return ""
 
 
-def _under(element: Element | None, path: str | None) -> bool:
-    while element:
-        if element.path == path:
-            return True
-        element = element.parent
-    return False
+def _under(blocks: list[Block], paths: set[int]) -> list[bool]:
+    """Whether each block lies in an element with one of the paths."""
+    known: dict[Element | None, bool] = {None: False}
+    for block in blocks:
+        element, passed = block.owner, []
+        while element not in known and element.path not in paths:
+            passed.append(element)
+            element = element.parent
+        found = known.setdefault(element, True)
+        known.update(dict.fromkeys(passed, found))
+    return [known[block.owner] for block in blocks]
 
 
 def host_of(url: Column) -> Column:
@@ -279,16 +324,19 @@ def host_of(url: Column) -> Column:
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = [best_path(read_blocks(page.as_py() or "")) for page in batch["html"]]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(paths, pa.string())], ["host", "path"])
+        paths = [article_paths(read_blocks(page.as_py() or "")) for page in batch["html"]]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(paths, pa.list_(pa.int64()))], ["host", "paths"])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
     """The winning paths of each host, most votes first; ``pages`` has ``host`` and ``html``."""
-    votes = (pages.where("host is not null").select("host", "html").mapInArrow(_vote, "host string, path string")
-             .where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes")))
-    all_votes = votes.groupBy("host").agg(F.sum("votes").alias("all_votes"))
-    return (votes.join(all_votes, "host").where(F.col("votes") >= WINNING_SHARE * F.col("all_votes"))
+    votes = (pages.where("host is not null").select("host", "html").mapInArrow(_vote, "host string, paths array<long>")
+             .where("size(paths) > 0")
+             # The first path, one a page, also counts the host's pages.
+             .select("host", F.posexplode("paths").alias("place", "path"))
+             .groupBy("host", "path").agg(F.count("*").alias("votes"), F.count_if(F.col("place") == 0).alias("pages")))
+    sizes = votes.groupBy("host").agg(F.sum("pages").alias("all_pages"))
+    return (votes.join(sizes, "host").where(F.col("votes") >= WINNING_SHARE * F.col("all_pages"))
             .groupBy("host").agg(F.array_sort(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "path"))).alias("ranked"))
             .select("host", F.col("ranked.path").alias("paths")))
 
@@ -306,11 +354,15 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """Extracts the article of every page: ``page_id``, ``url``, ``text`` and ``n_chars`` (code points).
 
     Character references are decoded, white space within a block becomes one space, and
-    blocks are joined by line breaks in page order. A null or textless page gives an empty text. A
+    blocks are joined by line breaks in page order. An article may be split over several containers. A null or textless page gives an empty text. A
     page without a host is extracted by its own best path. Repeated rows give repeated results.
     """
     source = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"),
                           F.col(html_col).cast("string").alias("html"), host_of(F.col(url_col)).alias("host"))
     kind = source.schema["page_id"].dataType.simpleString()
-    return (source.join(host_paths(source), "host", "left").select("page_id", "url", "html", "paths")
+    # Stored, so that Spark knows how small the table is: pages then stay where they are.
+    folder = new_work_folder(pages.sparkSession, "host-paths")
+    host_paths(source).write.parquet(folder)
+    winners = pages.sparkSession.read.schema("host string, paths array<long>").parquet(folder)
+    return (source.join(winners, "host", "left").select("page_id", "url", "html", "paths")
             .mapInArrow(_extract, f"page_id {kind}, url string, text string, n_chars long"))

@@ -1,4 +1,8 @@
-from fleetpulse.llm.html_text import main_text
+import html
+import random
+import tracemalloc
+
+from fleetpulse.llm.html_text import main_text, read_blocks, text_at
 
 SCHEMA = "page_id long, url string, html string, host int, text string"
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{x:1}</style></head><body class="has-sidebar">
@@ -37,6 +41,39 @@ def test_wrappers_named_like_noise_keep_the_article(spark):
     assert got == dict.fromkeys(range(len(bodies)), text)
 
 
+def test_articles_in_several_containers_stay_whole(spark):
+    line = lambda n: f"<p>This is paragraph {n} of the story, and it is long enough to be read as one of its paragraphs.</p>"
+    bodies = [f"<div><h1>Title</h1><div class='start'>{line(1)}{line(2)}{line(3)}</div><div class='rest'>{line(4)}</div></div>",
+              f"<div class='top'><h1><a href='/'>Title</a></h1></div><div class='lead'>{line(1)}</div><div class='ad'>Buy</div><div class='text'>{line(2)}{line(3)}{line(4)}</div>",
+              f"<section><h1>Title</h1></section><div class='one'>{line(1)}{line(2)}</div><div>{line(3)}{line(4)}</div><div class='related'><a href='/more'>{line(5)}</a></div>"]
+    got = texts(spark, [(n, f"http://s{n}.example/", f"<body>{body}</body>") for n, body in enumerate(bodies)])
+    assert got == dict.fromkeys(range(3), "\n".join(["Title", *(line(n)[3:-4] for n in range(1, 5))]))
+
+
+def test_deep_nesting_needs_little_memory():
+    tracemalloc.start()
+    pages = ["<div>" * 50_000 + "deep", "<div class='a'>x" * 50_000, "<b>" * 50_000 + "</i>" * 50_000 + "bold"]
+    got = [text_at(read_blocks(page), []) for page in pages]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[0] == "deep" and got[2] == "bold" and got[1].startswith("x\nx")
+    assert peak < 150_000_000
+
+
+def test_articles_of_random_pages_equal_the_text_they_were_made_of(spark):
+    pick = random.Random(8)
+    words = ["river", "stone", "a < b", "R&D", "été", "“so”", "x"]
+    clutter = ["<nav><a href='/'>Home</a></nav>", "<div class='ads'>Buy this</div>", "<script>if (a<b) {}</script>", "<aside>Other news</aside>", "<!-- <p>no</p> -->"]
+    rows, want = [], {}
+    for number in range(200):
+        parts = [" ".join(pick.choices(words, k=pick.randint(20, 60))) for _ in range(pick.randint(1, 8))]
+        blocks = [f"<{tag}>{html.escape(part)}</{tag}>" for part in parts for tag in [pick.choice(["p", "blockquote", "h2", "pre"])]]
+        body = "".join(block + pick.choice(["", "\n", *clutter]) for block in blocks)
+        rows.append((number, f"http://r{number % 3}.example/{number}", f"<body>{pick.choice(clutter)}<div class='text'>{body}</div>{pick.choice(clutter)}<footer>End</footer>"))
+        want[number] = "\n".join(parts)
+    assert texts(spark, rows) == want
+
+
 def test_pages_follow_their_host(spark):
     usual = [(n, f"http://b.example/{n}", page("The story of this page. " * 3, "short")) for n in range(20)]
     odd = (50, "http://B.example:80/odd", page("Brief.", "<p>A long announcement that is the same on each page</p>" * 3))

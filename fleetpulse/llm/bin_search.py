@@ -2,8 +2,8 @@
 
 Texts are tokenized where they are read; only the lengths of their pieces are packed.
 Pieces are dealt by a hash into groups of bounded size with the same mix of lengths.
-Each group starts from a best-fit packing. The emptiest sequence is then emptied into the
-others: a document moves where it fits, or takes the place of one or two shorter ones.
+Each group starts with its pieces as they come, a new sequence wherever one doesn't fit any
+more. The emptiest sequence is then emptied into the others: a document moves where it fits, or takes the place of one or two shorter ones.
 Every step makes a fuller sequence fuller, so the sum of squared fills grows. Pieces of
 sequences that stay underfull are packed again in other groups, until one group is left or
 hardly any sequence gets full any more.
@@ -28,7 +28,110 @@ from fleetpulse.llm.tokens import read_definition, word_tokenizer
 from fleetpulse.session import new_work_folder
 
 #: Pieces that are packed together in one task.
-GROUP_PIECES = 50_000
+GROUP_PIECES = 10_000
+#: Underfull sequences that are tried as givers before the search ends.
+SOURCES = 200
+#: Sequences filled to this share are done; the others are packed again with other groups'.
+FULL = 0.98
+#: A pass that finishes less than this share of its pieces is the last one.
+LEAST_FINISHED = 0.1
+
+
+def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Empties bins by moving and exchanging items between underfull ones.
+
+    Stops at once when there are as few bins as the total length allows, and otherwise when no
+    exchange makes any of the ``SOURCES`` emptiest bins emptier and another one fuller.
+    """
+    bins = bins.copy()
+    fill = np.bincount(bins, weights=lengths).astype(np.int64)
+    fewest = math.ceil(int(lengths.sum()) / capacity)
+    while np.count_nonzero(fill) > fewest:
+        used = np.flatnonzero((fill > 0) & (fill < capacity))
+        emptiest = used[np.argsort(fill[used], kind="stable")][:SOURCES].tolist()
+        if not any(_exchange(lengths, bins, fill, capacity, source, source == emptiest[0]) for source in emptiest):
+            break
+    return np.unique(bins, return_inverse=True)[1]
+
+
+def _exchange(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, capacity: int, source: int, pairs: bool) -> bool:
+    """Makes the source bin emptier and one that is at least as full fuller; False if nothing does.
+
+    Each exchange raises the sum of squared fills, so there is an end to them.
+    """
+    mine = np.flatnonzero(bins == source)
+    free = np.where((fill >= fill[source]) & (fill > 0), capacity - fill, 0)
+    free[source] = 0
+    others = np.flatnonzero(free[bins] > 0)
+    for item in mine[np.argsort(-lengths[mine], kind="stable")].tolist():
+        size = int(lengths[item])
+        room = np.flatnonzero(free >= size)
+        if len(room):
+            _place(lengths, bins, fill, item, int(room[np.argmin(free[room])]))
+            return True
+        # One for one: the shorter the other item, the more the other bin gains.
+        gain = size - lengths[others]
+        fits = np.flatnonzero((gain > 0) & (gain <= free[bins[others]]))
+        swapped = [int(others[fits[np.argmax(gain[fits])]])] if len(fits) else []
+        swapped = swapped or (_shorter_pair(lengths, bins, free, others, size) if pairs else [])
+        if swapped:
+            target = int(bins[swapped[0]])
+            for other in swapped:
+                _place(lengths, bins, fill, other, source)
+            _place(lengths, bins, fill, item, target)
+            return True
+    return False
+
+
+def _shorter_pair(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, others: np.ndarray, size: int) -> list[int]:
+    """Two items of one bin that together are shorter than ``size`` by at most the bin's free space."""
+    small = others[lengths[others] < size]
+    small = small[np.lexsort((lengths[small], bins[small]))]
+    for start, end in zip(*_runs(bins[small])):
+        low, high = start, end - 1
+        space = int(free[bins[small[start]]])
+        while low < high:
+            gain = size - int(lengths[small[low]] + lengths[small[high]])
+            if 0 < gain <= space:
+                return [int(small[low]), int(small[high])]
+            low, high = (low + 1, high) if gain > 0 else (low, high - 1)
+    return []
+
+
+def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
+    edges = np.flatnonzero(np.diff(values, prepend=-1, append=-1)) if len(values) else np.zeros(1, np.int64)
+    return edges[:-1].tolist(), edges[1:].tolist()
+
+
+def _place(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, item: int, target: int) -> None:
+    fill[bins[item]] -= lengths[item]
+    fill[target] += lengths[item]
+    bins[item] = target
+
+
+def fill_in_turn(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The bin of each item in the order given: the last one while there is room, else a new one."""
+    bins, ends, start = np.zeros(len(lengths), np.int64), np.cumsum(lengths), 0
+    while start < len(lengths):
+        end = int(np.searchsorted(ends, ends[start] - lengths[start] + capacity, "right"))
+        bins[end:] += 1
+        start = end
+    return bins
+
+
+def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The bin of each item, numbered from 0: filled in turn, then improved by local search.
+
+    Where that leaves more bins than the total length needs, a second search starts from a best-fit
+    packing, and the one with fewer bins counts.
+    """
+    bins = improve(lengths, fill_in_turn(lengths, capacity), capacity)
+    if len(bins) and bins.max() >= math.ceil(int(lengths.sum()) / capacity):
+        bins = min(bins, improve(lengths, best_fit_decreasing(lengths, capacity), capacity), key=np.max)
+    return bins
+
+
+PIECES = 10_000
 #: Underfull sequences that are tried as givers before the search ends.
 SOURCES = 200
 #: Sequences filled to this share are done; the others are packed again with other groups'.

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetpulse.llm import bin_search
-from fleetpulse.llm.bin_search import improve, pack_by_search, pack_lengths
+from fleetpulse.llm.bin_search import fill_in_turn, improve, pack_by_search, pack_lengths
 from fleetpulse.llm.packing import best_fit_decreasing, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -54,6 +54,15 @@ def test_search_reaches_the_optimum_where_best_fit_does_not():
     assert max(improve(np.array([5, 4, 3, 7, 5]), np.array([0, 1, 1, 2, 0]), 12)) == 1
 
 
+def test_exchanges_alone_get_as_few_bins_as_best_fit():
+    lengths = np.clip(np.random.default_rng(1).lognormal(6, 1, 3000), 1, 4096).astype(np.int64)
+    start = fill_in_turn(lengths, 4096)
+    found = improve(lengths, start, 4096)
+    assert max(fills(lengths, start)) <= 4096 and max(fills(lengths, found)) <= 4096
+    assert max(found) <= max(best_fit_decreasing(lengths, 4096)) < 0.9 * max(start)
+    assert fill_in_turn(np.array([3, 4, 1, 8, 2, 7]), 8).tolist() == [0, 0, 0, 1, 2, 3]
+
+
 def texts():
     """Made-up texts: short, odd, with special tokens as text, and longer than a sequence."""
     pick = random.Random(3)

@@ -99,12 +99,16 @@ def _emit_points(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[p
 
 
 def _emit_balls(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    flips = ball(list(range(BITS)), (distance + 1) // 2)
+    """The full balls. With an odd distance their rims meet one bit too far apart and are marked as outer."""
+    bits = list(range(BITS))
+    flips = ball(bits, (distance + 1) // 2)
+    outer = np.arange(len(flips)) >= len(ball(bits, distance // 2))
     for batch in batches:
         prints = batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64)
         for start in range(0, len(prints), 200):
             some = prints[start:start + 200]
-            yield _points(some[:, None] ^ flips, some)
+            points = _points(some[:, None] ^ flips, some)
+            yield points.add_column(1, "outer", pa.array(np.tile(outer, len(some))))
 
 
 def _points(points: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
@@ -157,22 +161,24 @@ def _compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Re
 
 
 def _link_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    point = first = None
+    """Links all that meet at a point to its first fingerprint, unless all of them are outer ones."""
+    point = first = apart = None
     for table in rechunk(batches, CHUNK):
         points, prints = table["point"].to_numpy(), table["fingerprint"].to_numpy()
         starts = np.flatnonzero(np.concatenate([[True], points[1:] != points[:-1]]))
-        heads = prints[starts]
+        heads, outer = prints[starts], table["outer"].to_numpy()[starts]
         if points[0] == point:
-            heads[0] = first
-        owner = np.repeat(heads, np.diff(np.append(starts, len(points))))
-        point, first = points[-1], owner[-1]
-        a, b = star_links(prints, owner)
+            heads[0], outer[0] = first, apart
+        point, first, apart = points[-1], heads[-1], outer[-1]
+        sizes = np.diff(np.append(starts, len(points)))
+        linked = ~np.repeat(outer, sizes)
+        a, b = star_links(prints[linked], np.repeat(heads, sizes)[linked])
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _meet(prints: DataFrame, emit: Callable, link: Callable) -> DataFrame:
-    points = prints.select("fingerprint").mapInArrow(emit, "point long, fingerprint long")
-    return points.repartition("point").sortWithinPartitions("point", "fingerprint").mapInArrow(link, "a long, b long")
+def _meet(prints: DataFrame, emit: Callable, link: Callable, schema: str = "point long, fingerprint long") -> DataFrame:
+    points = prints.select("fingerprint").mapInArrow(emit, schema)
+    return points.repartition("point").sortWithinPartitions(*points.columns).mapInArrow(link, "a long, b long")
 
 
 def near_links(prints: DataFrame, distance: int) -> DataFrame:
@@ -186,7 +192,8 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     found.write.parquet(folder)
     found = spark.read.schema("a long, b long").parquet(folder)
     crowded = found.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
-    return found.where("b is not null").unionByName(_meet(crowded, partial(_emit_balls, distance=distance), _link_to_first))
+    return found.where("b is not null").unionByName(_meet(
+        crowded, partial(_emit_balls, distance=distance), _link_to_first, "point long, outer boolean, fingerprint long"))
 
 
 def _text_hash(text: Column) -> Column:

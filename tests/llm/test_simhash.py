@@ -71,6 +71,17 @@ def test_crowded_points_equal_comparing_all_pairs(spark):
     assert {p: got.get(p, p) for p in prints} == want
 
 
+def test_an_odd_distance_means_the_same_in_a_crowd(spark):
+    pick = random.Random(6)
+    start = pick.getrandbits(63)
+    crowd = {start ^ sum(1 << bit for bit in pick.sample(range(40), pick.choice([1, 2, 3]))) for _ in range(4 * MOST_COMPARED)}
+    # Three bits from the first one, and four bits from it.
+    prints = crowd | {start, start ^ 0b111 << 50, start ^ 0b1111 << 55}
+    want = plain_components({p: p for p in prints}, 3)
+    got = {r.node: r.root for r in connected_components(near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 3)).collect()}
+    assert {p: got.get(p, p) for p in prints} == want and len(set(want.values())) == 2
+
+
 def test_nulls_repeated_ids_and_empty_tables(spark):
     rows = [(None, "one two three four five", 1), (7, "one two three four five", 1), (7, "one two three four five", 1),
             (3, None, None), (None, None, None)]

@@ -2,7 +2,7 @@
 
 A test item is short and a document may be very long, so their similarity is tiny even
 when the item is copied whole. What counts is containment: the share of the item's
-five-word shingles that the document holds.
+five-word shingles that the document holds. An item of fewer words is a shingle of its own.
 
 Each item gets a MinHash sketch, its shingles with the smallest hashes. A document that
 holds at least ``containment`` of n shingles misses at most ``n - ceil(containment * n)`` of
@@ -29,14 +29,18 @@ from fleetpulse.llm.batches import id_and_text, text_bytes
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+#: Shorter items, such as "yes" or "New York", are in many documents that never saw the benchmark.
+LEAST_WORDS = 3
 #: Characters of test items that are sent to all executors at once; more items take more passes.
 BLOCK_CHARS = 16_000_000
 
 #: ASCII control characters, white space and punctuation separate words.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 TO_SPACES = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
-#: No-break space, Latin-1 punctuation and the general punctuation block, as UTF-8.
-WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0-\xbf]|\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x82]")
+#: No-break space, Latin-1 punctuation, the general punctuation block and that of Chinese and Japanese, as UTF-8.
+WIDE_PUNCTUATION = re.compile(rb"\xc2[\xa0-\xbf]|\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x83\x88-\x91]|\xef\xbc[\x81-\x8f\x9a-\x9f]")
+#: Letters of scripts without spaces between words: Thai to Lao, Myanmar, Khmer, kana and Han. Each is a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes hashed at a time.
@@ -45,10 +49,10 @@ _POWERS = np.cumprod(np.full(_SPAN, _BASE))
 
 
 def normal_words(text: bytes | None) -> list[bytes]:
-    """Words in lower case, without punctuation."""
+    """Words in lower case, without punctuation; single letters in scripts that put no spaces."""
     data = text or b""
     if not data.isascii():
-        data = WIDE_PUNCTUATION.sub(b" ", data.decode("utf-8", "replace").lower().encode())
+        data = WIDE_PUNCTUATION.sub(b" ", UNSPACED.sub(r" \g<0> ", data.decode("utf-8", "replace").lower()).encode())
     return data.translate(TO_SPACES).lower().split()
 
 
@@ -98,15 +102,19 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 class Items:
     """Test items with their shingles and an index from sketch hashes to items."""
 
-    def __init__(self, items: Iterable[tuple[object, bytes | None]], containment: float):
+    def __init__(self, items: Iterable[tuple[object, bytes | None]], containment: float, least_words: int):
         self.ids, self.shingles, self.needed = [], [], []
+        #: Words in a shingle: one length for most items, and those of shorter items.
+        self.sizes = set()
         owners = defaultdict(list)
         for key, text in items:
             words = normal_words(text)
-            hashes = shingle_hashes(words)
-            if not len(hashes):
+            if len(words) < max(1, least_words):
                 continue
-            wanted = {b" ".join(words[i:i + SHINGLE_WORDS]) for i in range(len(hashes))}
+            size = min(SHINGLE_WORDS, len(words))
+            self.sizes.add(size)
+            hashes = shingle_hashes(words, size)
+            wanted = {b" ".join(words[i:i + size]) for i in range(len(hashes))}
             distinct = np.unique(hashes)
             for value in distinct[:sketch_length(len(distinct), containment)].tolist():
                 owners[value].append(len(self.ids))
@@ -126,12 +134,14 @@ class Items:
     def found_in(self, text: bytes | None) -> list[tuple[int, int, int]]:
         """(item number, its shingles, those in the text) of the items that the text contains."""
         words = normal_words(text)
-        hashes = shingle_hashes(words)
-        hits = hashes[self.filter[self._low_bits(hashes)]]
+        hits = np.zeros(0, np.uint64)
+        for size in self.sizes:
+            hashes = shingle_hashes(words, size)
+            hits = np.union1d(hits, hashes[self.filter[self._low_bits(hashes)]])
         hits = np.intersect1d(hits, self.sketch) if len(hits) else hits
         if not len(hits):
             return []
-        held = {b" ".join(words[i:i + SHINGLE_WORDS]) for i in range(len(hashes))}
+        held = {b" ".join(words[i:i + size]) for size in self.sizes for i in range(len(words) - size + 1)}
         found = []
         for item in sorted({item for value in hits.tolist() for item in self.owners[value]}):
             count = len(self.shingles[item] & held)
@@ -165,13 +175,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, bytes | None]]]
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
                  id_col: str = "doc_id", text_col: str = "text",
-                 item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                 item_id_col: str = "item_id", item_text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Pairs of a document and a test item that it contains.
 
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (distinct five-word shingles of the item)
     and ``n_found`` (those that the document holds), for every pair with
-    ``n_found >= containment * n_shingles``. Letter case and punctuation don't count. Items of
-    fewer than five words and null texts have no shingle and match nothing. Repeated rows on
+    ``n_found >= containment * n_shingles``. Letter case and punctuation don't count. An item of
+    fewer than five words must be there whole; those of fewer than ``least_words`` and null texts
+    match nothing. Each letter of a script without spaces, such as Chinese, is a word. Repeated rows on
     either side give repeated pairs; ids may be null. Without a match the result is empty.
 
     The benchmark is the query set: it is compared with all documents in blocks of bounded
@@ -185,17 +196,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CON
     schema = f"doc_id {doc_kind}, item_id {item_kind}, n_shingles long, n_found long"
     result = None
     for block in _blocks(items):
-        found = source.mapInArrow(_search(source.sparkSession.sparkContext.broadcast(block), containment,
+        found = source.mapInArrow(_search(source.sparkSession.sparkContext.broadcast(block), containment, least_words,
                                           items.schema["item_id"].dataType), schema)
         result = found if result is None else result.unionByName(found)
     return result if result is not None else source.sparkSession.createDataFrame([], schema)
 
 
-def _search(block, containment: float, item_type):
+def _search(block, containment: float, least_words: int, item_type):
     from pyspark.sql.pandas.types import to_arrow_type
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(block.value, containment)
+        items = Items(block.value, containment, least_words)
         for batch in batches:
             at, rows = [], []
             for number, text in enumerate(text_bytes(batch["text"])):
@@ -212,7 +223,7 @@ def _search(block, containment: float, item_type):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """The rows of ``docs`` whose text contains no test item, with all their columns.
 
     Each row is judged by its own text, so repeated and null ids make no difference.
@@ -220,13 +231,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
     at = docs.columns.index(text_col)
     for block in _blocks(items):
-        docs = docs.mapInArrow(_keep_clean(docs.sparkSession.sparkContext.broadcast(block), containment, at), docs.schema)
+        docs = docs.mapInArrow(_keep_clean(docs.sparkSession.sparkContext.broadcast(block), containment, least_words, at), docs.schema)
     return docs
 
 
-def _keep_clean(block, containment: float, at: int):
+def _keep_clean(block, containment: float, least_words: int, at: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(block.value, containment)
+        items = Items(block.value, containment, least_words)
         for batch in batches:
             yield batch.filter(pa.array([not items.found_in(text) for text in text_bytes(batch.column(at))], pa.bool_()))
 

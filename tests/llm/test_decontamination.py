@@ -9,17 +9,21 @@ from fleetpulse.llm.decontamination import contaminated, drop_contaminated, shin
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id int"
 
 
-def plain_shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+def plain_words(text):
+    return re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\W_\u3040-\u30ff\u4e00-\u9fff]+", (text or "").lower())
 
 
-def plain_pairs(docs, items):
+def plain_shingles(words, size):
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+
+def plain_pairs(docs, items, least=3):
     pairs = []
     for item, text in items:
-        wanted = plain_shingles(text)
+        size = min(5, len(plain_words(text)))
+        wanted = plain_shingles(plain_words(text), size) if size >= max(1, least) else set()
         for doc, body in docs:
-            found = len(wanted & plain_shingles(body))
+            found = len(wanted & plain_shingles(plain_words(body), size))
             if wanted and 10 * found >= 8 * len(wanted):
                 pairs.append((doc, item, len(wanted), found))
     return sorted(pairs, key=str)
@@ -40,7 +44,7 @@ def tables():
         body = " ".join(pick.choices(words, k=pick.choice([0, 10, 3000])))
         docs.append((number, f"{body}\n{', '.join(parts).upper()}. {body}"))
     return docs + [(900, None), (901, ""), (902, "w1 w2"), (0, docs[0][1]), (None, items[3][1])], \
-        items + [(77, None), (78, ""), (79, "w1 w2"), (None, items[3][1]), (5, items[5][1])]
+        items + [(77, None), (78, ""), (79, "w1 w2"), (None, items[3][1]), (5, items[5][1]), (80, "x w7 été")]
 
 
 def collect(frame):
@@ -61,6 +65,16 @@ def test_pairs_equal_an_exact_search(spark, monkeypatch):
     assert sorted((r.text or "" for r in kept.collect())) == sorted((text or "" for _, text in docs if text not in dirty))
 
 
+def test_short_items_and_text_without_spaces(spark):
+    items = [(1, "Who is he?"), (2, "yes"), (3, "水は何度で沸騰しますか。"), (4, "这条河有多长？")]
+    docs = [(1, "They asked: who is he? Nobody knew."), (2, "Who is it? Yes, he is."), (3, "前の文。水は何度で沸騰しますか、百度です。"),
+            (4, "水は冷たい。"), (5, "有人问这条河有多长，没有人知道。"), (6, "这条河很长。")]
+    frames = [spark.createDataFrame([(*row, None) for row in rows], schema) for rows, schema in ((docs, DOCS), (items, ITEMS))]
+    assert [row[:2] for row in collect(contaminated(*frames))] == [(1, 1), (3, 3), (5, 4)]
+    assert collect(contaminated(*frames, least_words=1)) == plain_pairs(docs, items, 1)
+    assert sorted(row.doc_id for row in drop_contaminated(*frames).collect()) == [2, 4, 6]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f", None)], DOCS), spark.createDataFrame([], ITEMS)
     assert contaminated(docs, items).count() == 0 and drop_contaminated(docs, items).count() == 1

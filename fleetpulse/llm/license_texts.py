@@ -15,13 +15,13 @@ NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "SPDX-License-Identifier: CC-BY-NC-SA-4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC0-1.0": ["CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": ["GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GNU GPLv2", "SPDX-License-Identifier: GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GNU GPLv3", "SPDX-License-Identifier: GPL-3.0"],
     "ISC": ["ISC License", "SPDX-License-Identifier: ISC"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "SPDX-License-Identifier: LGPL-2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
     "MIT": ["MIT License", "SPDX-License-Identifier: MIT"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "Unlicense": ["The Unlicense"],
 }
 

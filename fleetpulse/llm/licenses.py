@@ -32,6 +32,10 @@ SENTENCES = re.compile(r"[^\n]*?(?:[.!?](?=\s+[A-Z0-9(\"])|\n|\Z)", re.S)
 #: Sentences without a trigger that may lie between two that belong together.
 GAP = 4
 WORDS = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+#: Starts an SPDX expression, in which these join licences.
+SPDX_TAG, SPDX_JOINTS = "spdx-license-identifier", {"and", "or", "with"}
+#: What an SPDX identifier may say about later versions.
+SPDX_SUFFIX = re.compile(r"(?<=\d)-(?:only|or-later)\Z")
 #: Words that may differ from a template's, in 100 of its words; names leave none.
 CHANGES = 10
 #: Words that tell licences apart and so can't differ.
@@ -71,8 +75,7 @@ class Templates:
     @lru_cache(maxsize=REMEMBERED_BLOCKS)
     def matches(self, block: str) -> tuple[Match, ...]:
         """The licences whose wording the block holds, the largest saving first, one match each."""
-        placed = [(word.start(), word[0]) for word in WORDS.finditer(block.lower())]
-        starts, words = [start for start, _ in placed], [word for _, word in placed]
+        starts, words = placed_words(block)
         found: dict[tuple, tuple[int, int, Match]] = {}
         for start, end in windows(block):
             data = block[start:end].encode("utf-8", "replace")
@@ -101,6 +104,20 @@ class Templates:
         return tuple(sorted(best.values(), key=lambda match: -match.saved))
 
 
+def placed_words(block: str) -> tuple[list[int], list[str]]:
+    """The words of a block and where they start.
+
+    In an SPDX expression every licence follows a tag of its own, which takes the place of the
+    word that joins it to the one before.
+    """
+    found = list(WORDS.finditer(block.lower()))
+    words = [SPDX_SUFFIX.sub("", word[0]) for word in found]
+    for number in range(2, len(words)):
+        if words[number] in SPDX_JOINTS and words[number - 2] == SPDX_TAG:
+            words[number] = SPDX_TAG
+    return [word.start() for word in found], words
+
+
 def windows(block: str) -> Iterator[tuple[int, int]]:
     """Overlapping windows of a block around all that speaks of licences; a short block is one window."""
     if len(block) <= WINDOW:

@@ -52,6 +52,16 @@ def test_names_and_notices_in_long_text_without_breaks(spark):
     assert set(got) == {(0, "MIT"), (1, "MIT")}
 
 
+def test_spdx_expressions_and_usual_short_names(spark):
+    texts = {"// SPDX-License-Identifier: GPL-2.0-only": {"GPL-2.0"}, "# SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+             "SPDX-License-Identifier: MIT OR Apache-2.0\nint main;": {"MIT", "Apache-2.0"},
+             "SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-3.0-or-later": {"MIT", "BSD-3-Clause", "GPL-3.0"},
+             "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR MIT": {"GPL-2.0", "MIT"},
+             "It is free under the GNU GPL v3.": {"GPL-3.0"}, "Mozilla Public License 2.0 applies.": {"MPL-2.0"}, "A licence, MIT or Apache-2.0?": set()}
+    got = found(spark, list(texts))
+    assert [{name for doc, name in got if doc == number} for number in range(len(texts))] == list(texts.values())
+
+
 def test_similar_notices_are_told_apart(spark):
     names = ["AGPL-3.0", "LGPL-3.0", "LGPL-2.1", "LGPL-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause"]
     assert set(found(spark, [NOTICES[name] for name in names])) == set(enumerate(names))

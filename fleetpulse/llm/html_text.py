@@ -335,6 +335,10 @@ def host_paths(pages: DataFrame) -> DataFrame:
              # The first path, one a page, also counts the host's pages.
              .select("host", F.posexplode("paths").alias("place", "path"))
              .groupBy("host", "path").agg(F.count("*").alias("votes"), F.count_if(F.col("place") == 0).alias("pages")))
+    # Read twice below; stored, so that pages are parsed only once for it.
+    folder = new_work_folder(pages.sparkSession, "host-votes")
+    votes.write.parquet(folder)
+    votes = pages.sparkSession.read.schema(votes.schema).parquet(folder)
     sizes = votes.groupBy("host").agg(F.sum("pages").alias("all_pages"))
     return (votes.join(sizes, "host").where(F.col("votes") >= WINNING_SHARE * F.col("all_pages"))
             .groupBy("host").agg(F.array_sort(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "path"))).alias("ranked"))

@@ -28,15 +28,20 @@ def position_heatmap(valid: DataFrame) -> DataFrame:
 
     Positions out of range and 0, 0, which means no fix, are left out. Devices are counted by
     grouping twice, so a busy cell is combined before each shuffle.
+
+    Positions that don't count get no cell and their groups are dropped afterwards: a filter on the
+    coordinates would parse the position's text again for each comparison.
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     usable = latitude.between(-90, 90) & longitude.between(-180, 180) & ~((latitude == 0) & (longitude == 0))
     cell = lambda degrees: F.floor(degrees * F.lit(CELLS)) / F.lit(float(CELLS))
     key = ["day", "cell_latitude", "cell_longitude"]
-    per_device = (valid.where(usable)
-                  .groupBy(utc_day(F.col("ts")).alias("day"), cell(latitude).alias("cell_latitude"),
-                           cell(F.when(longitude == 180, F.lit(-180.0)).otherwise(longitude)).alias("cell_longitude"), "device_id")
-                  .agg(F.count("*").alias("n"), F.sum("temperature").alias("sum"), F.count("temperature").alias("known")))
+    placed = valid.select("device_id", "temperature", utc_day(F.col("ts")).alias("day"), F.when(usable, F.struct(
+        cell(latitude).alias("cell_latitude"),
+        cell(F.when(longitude == 180, F.lit(-180.0)).otherwise(longitude)).alias("cell_longitude"))).alias("cell"))
+    per_device = (placed.groupBy("day", "cell.cell_latitude", "cell.cell_longitude", "device_id")
+                  .agg(F.count("cell").alias("n"), F.sum("temperature").alias("sum"), F.count("temperature").alias("known"))
+                  .where(F.col("n") > 0))
     return per_device.groupBy(*key).agg(
         F.count("*").alias("devices"), F.sum("n").alias("readings"),
         F.try_divide(F.sum("sum").cast("double"), F.sum("known")).alias("avg_temperature"))

@@ -65,3 +65,12 @@ def test_no_window_over_the_readings_is_keyed_by_device_alone(spark):
             assert keys == ["device_id", "_chunk"], keys
         else:
             assert inputs <= {"device_id", "_chunk", "_block", "_tail"}, inputs
+
+
+def scan_filters(df):
+    return [line for line in plan_text(df).splitlines() if "Filter (" in line]
+
+
+def test_heatmap_does_not_filter_on_parsed_coordinates(spark):
+    filters = scan_filters(device_reports.position_heatmap(spark, data_dir("sf0.001")))
+    assert filters and not any("location" in line for line in filters)

@@ -4,7 +4,9 @@ import contextlib
 import io
 
 from compare import data_dir
+from fleetpulse.operators.normalize import split_readings
 from fleetpulse.plans import device_reports, probe_reports
+from fleetpulse.sources.tables import read_device_readings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -74,3 +76,10 @@ def scan_filters(df):
 def test_heatmap_does_not_filter_on_parsed_coordinates(spark):
     filters = scan_filters(device_reports.position_heatmap(spark, data_dir("sf0.001")))
     assert filters and not any("location" in line for line in filters)
+
+
+def test_ingest_tests_canonical_rows_first(spark):
+    """The filter of accepted rows must not build the list of reasons, nor parse rows that can't be faulty."""
+    accepted, _ = split_readings(read_device_readings(spark, data_dir("sf0.001")))
+    filters = scan_filters(accepted)
+    assert filters and not any("size(" in line for line in filters)

@@ -10,13 +10,14 @@ All three tables change in one commit.
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.buckets import HOUR
 from fleetpulse.operators import movement, rollups
-from fleetpulse.operators.normalize import normalize_readings, valid_readings
+from fleetpulse.operators.normalize import READING_ORDER, normalize_readings, valid_readings
 from fleetpulse.operators.profiling import hour_tails, start_of_hour, utc_day
+from fleetpulse.operators.sequence import time_chunk
 from fleetpulse.operators.touched import recompute_hours, touched_hours
 from fleetpulse.plans.etl import HOURLY_TABLE
 from fleetpulse.session import new_work_folder
@@ -30,8 +31,19 @@ READING = ["device_id", "ts", "temperature", "latitude", "longitude"]
 
 def distinct_readings(valid: DataFrame) -> DataFrame:
     """Every distinct reading once, with its UTC ``day``; -0.0 becomes 0.0."""
-    return (valid.withColumns({name: F.col(name) + F.lit(0.0) for name in ("latitude", "longitude")})
-            .select(*READING).distinct().withColumn("day", utc_day()))
+    return _distinct_in_chunks(valid).drop("_chunk")
+
+
+def _distinct_in_chunks(valid: DataFrame) -> DataFrame:
+    """The distinct readings, dealt out by the time chunks that legs are computed in.
+
+    Equal readings are neighbours in a device's order, so the shuffle and sort that legs need find them too.
+    """
+    plain = valid.withColumns({name: F.col(name) + F.lit(0.0) for name in ("latitude", "longitude")}).select(*READING)
+    values = F.struct(*READING_ORDER)
+    before = F.lag(values).over(Window.partitionBy("device_id", "_chunk").orderBy(*READING_ORDER))
+    return (plain.withColumn("_chunk", time_chunk()).withColumn("_repeated", before.eqNullSafe(values))
+            .where(~F.col("_repeated")).select(*READING, utc_day().alias("day"), "_chunk"))
 
 
 def _days(rows: DataFrame) -> list[datetime.date]:
@@ -44,13 +56,13 @@ def refresh_archive(spark: SparkSession, raw_readings: DataFrame, store: str) ->
     The rows may repeat archived ones and may be late by any time. Afterwards the three tables
     equal ones built from all distinct readings at once; without a new reading nothing changes.
     """
-    fresh = distinct_readings(valid_readings(normalize_readings(raw_readings))).persist()
-    kept = [fresh]
+    chunked = _distinct_in_chunks(valid_readings(normalize_readings(raw_readings))).persist()
+    fresh, kept = chunked.drop("_chunk"), [chunked]
 
     def change(version: versioned.Version):
         archived = versioned.read(spark, store, READINGS_TABLE, version)
         if archived is None:
-            hourly = rollups.hourly_rollup(movement.with_legs(fresh.drop("day")))
+            hourly = rollups.hourly_rollup(movement.with_legs(chunked.drop("day")))
             return [Write(READINGS_TABLE, fresh, "ts", split_by="day"), Write(TAILS_TABLE, hour_tails(fresh), "hour"),
                     Write(HOURLY_TABLE, hourly, "hour")], {}
         unseen = fresh.subtract(archived.where(F.col("day").isin(_days(fresh)))).persist()

@@ -64,3 +64,11 @@ def test_a_refresh_reads_only_the_days_it_touches(spark, scratch):
     assert rounded(read_hourly_target(spark, scratch)) == rounded(rollups.hourly_rollup(movement.with_legs(readings)))
     assert archive.archived_readings(spark, scratch, datetime.date(2024, 1, 4)).count() == 4
     assert archive.archived_readings(spark, scratch, "2024-01-04", "2024-01-04").count() == 3
+
+
+def test_finding_repeats_adds_no_shuffle_to_the_legs(spark):
+    valid = valid_readings(normalize_readings(raw(spark, [("a", 0, 10, 1, 1), ("a", 0, 10, 1, 1), ("a", 9, 10, 1, 2)])))
+    shuffles = lambda rows: movement.with_legs(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    distinct = archive._distinct_in_chunks(valid)
+    assert distinct.count() == 2
+    assert shuffles(distinct.drop("day")) == shuffles(valid)

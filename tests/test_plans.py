@@ -78,6 +78,13 @@ def test_heatmap_does_not_filter_on_parsed_coordinates(spark):
     assert filters and not any("location" in line for line in filters)
 
 
+def test_long_form_joins_nothing(spark):
+    """Empty minutes are added to the others, so a report without them doesn't generate any."""
+    plan = plan_text(device_reports.minute_max_long(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and "Generate" not in plan
+    assert "Join" not in plan_text(device_reports.resample_minute(spark, data_dir("sf0.001")))
+
+
 def test_ingest_tests_canonical_rows_first(spark):
     """The filter of accepted rows must not build the list of reasons, nor parse rows that can't be faulty."""
     accepted, _ = split_readings(read_device_readings(spark, data_dir("sf0.001")))

@@ -248,3 +248,11 @@ def test_split_tables_hold_every_row_once(spark, scratch):
     assert spark.read.parquet(readings).count() == 1
     reasons = sorted(tuple(r.reasons) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [("bad_json",), ("bad_number",)]
+
+
+def test_latest_readings_leaves_old_rows_out_before_sorting(spark):
+    """Made-up devices: one with a reading a second, one with few; only the first has rows that can't count."""
+    rows = spark.sql("""select 'busy' as device_id, timestamp_seconds(id) as ts from range(3600)
+                        union all select 'rare', timestamp_seconds(id * 86400) from range(11)""")
+    kept = movement._without_older(rows, 11).groupBy("device_id").agg(F.count("*"), F.min(F.unix_seconds("ts"))).collect()
+    assert {row[0]: tuple(row[1:]) for row in kept} == {"busy": (60, 3540), "rare": (11, 0)}

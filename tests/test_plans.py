@@ -90,3 +90,8 @@ def test_ingest_tests_canonical_rows_first(spark):
     accepted, _ = split_readings(read_device_readings(spark, data_dir("sf0.001")))
     filters = scan_filters(accepted)
     assert filters and not any("size(" in line for line in filters)
+
+
+def test_both_latest_reports_leave_old_rows_out(spark):
+    for report in (device_reports.latest_readings, device_reports.latest_readings_legacy):
+        assert "_since" in plan_text(report(spark, data_dir("sf0.001"))), report.__name__
